@@ -14,11 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stmtlens.functions.text import PatternColumns, pattern_columns
 from stmtlens.spec import (
     AGGREGATE_BY_RE,
+    DIMENSION_TOKENS,
     BEGIN_ANCHORED_RE,
     END_ANCHORED_RE,
     LITERAL_TIME_RE,
@@ -63,15 +65,23 @@ def _shift(ts: Column, seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, ts)
 
 
-def resolve_bounds(begin_time: Column, end_time: Column, now: Column) -> tuple[Column, Column]:
+def resolve_bounds(
+    begin_time: Column,
+    end_time: Column,
+    now: Column,
+    begin_literal: Column | None = None,
+    end_literal: Column | None = None,
+) -> tuple[Column, Column]:
     """Resolved ``(begin, end)`` instants; NULL where a setting is invalid.
 
     ``C`` is ``now``, ``C-<u><n>`` is ``now`` minus n units, ``E-<u><n>`` is the
     literal end minus n units, ``B+<u><n>`` the literal begin plus n units, and
     ``MIN``/``MAX`` the open bounds.  An anchor on a non-literal bound is invalid.
+    ``begin_literal``/``end_literal`` may pass :func:`literal_time` of the two
+    settings when they are already computed.
     """
-    begin_literal = literal_time(begin_time)
-    end_literal = literal_time(end_time)
+    begin_literal = literal_time(begin_time) if begin_literal is None else begin_literal
+    end_literal = literal_time(end_time) if end_literal is None else end_literal
     begin = (
         F.when(begin_time == "C", now)
         .when(begin_time.rlike(NOW_RELATIVE_RE), _shift(now, -_shift_seconds(begin_time, 2)))
@@ -89,32 +99,41 @@ def resolve_bounds(begin_time: Column, end_time: Column, now: Column) -> tuple[C
     return begin, end
 
 
+def with_literal_times(settings: DataFrame) -> DataFrame:
+    """Add ``begin_literal`` and ``end_literal``, computed once per row."""
+    return settings.withColumn("begin_literal", literal_time(F.col("begin_time"))).withColumn(
+        "end_literal", literal_time(F.col("end_time"))
+    )
+
+
 def settings_problem(prefix: str = "") -> Column:
     """Name of the first grammar rule a row of saved settings breaks, else NULL.
 
     Checked case-sensitively and without trimming: timezone, order_by,
     aggregate_by, time_aggregate_by, begin_time, end_time, and that an ``E-`` or
     ``B+`` bound is anchored on a literal time.  The bounds are checked without
-    a clock, so ``C`` forms are accepted as such.
+    a clock, so ``C`` forms are accepted as such.  The rows need the columns
+    of :func:`with_literal_times`.
     """
     names = ("timezone", "order_by", "aggregate_by", "time_aggregate_by", "begin_time", "end_time")
     c = {name: F.col(prefix + name) for name in names}
+    begin_literal, end_literal = F.col(prefix + "begin_literal"), F.col(prefix + "end_literal")
     begin_form = (
         (c["begin_time"] == "C")
         | c["begin_time"].rlike(NOW_RELATIVE_RE)
         | (c["begin_time"] == "MIN")
-        | literal_time(c["begin_time"]).isNotNull()
+        | begin_literal.isNotNull()
         | (c["begin_time"].rlike(END_ANCHORED_RE) & _shift_seconds(c["begin_time"], 2).isNotNull())
     )
     end_form = (
         (c["end_time"] == "C")
         | c["end_time"].rlike(NOW_RELATIVE_RE)
         | (c["end_time"] == "MAX")
-        | literal_time(c["end_time"]).isNotNull()
+        | end_literal.isNotNull()
         | (c["end_time"].rlike(BEGIN_ANCHORED_RE) & _shift_seconds(c["end_time"], 2).isNotNull())
     )
-    anchored_ok = ~(c["begin_time"].rlike(END_ANCHORED_RE) & literal_time(c["end_time"]).isNull()) & ~(
-        c["end_time"].rlike(BEGIN_ANCHORED_RE) & literal_time(c["begin_time"]).isNull()
+    anchored_ok = ~(c["begin_time"].rlike(END_ANCHORED_RE) & end_literal.isNull()) & ~(
+        c["end_time"].rlike(BEGIN_ANCHORED_RE) & begin_literal.isNull()
     )
     time_ok = (
         c["time_aggregate_by"].isin(*TIME_PRESETS)
@@ -174,6 +193,8 @@ class SettingColumns:
     order_by: Column | str
     result_rows: Column
     literal: bool
+    keep: dict[str, Column] | None = None
+    collapsed: dict[str, Column] | None = None
 
     @classmethod
     def from_spec(cls, spec: ReportSpec) -> SettingColumns:
@@ -217,38 +238,29 @@ class SettingColumns:
         )
 
     @classmethod
-    def from_frame(cls, prefix: str = "") -> SettingColumns:
-        """Columns of a joined settings table (resolved bounds included).
-
-        The table needs the saved-settings columns plus ``begin_ts``,
-        ``end_ts`` and ``utc_offset_seconds``; ``prefix`` is prepended to
-        every name.
-        """
+    def from_frame(cls, prefix: str = "s_") -> SettingColumns:
+        """Columns of a settings table prepared by :func:`prepare_settings`."""
 
         def col(name: str) -> Column:
             return F.col(prefix + name)
 
-        tab = col("time_aggregate_by")
-        is_slice = tab.rlike(TIME_SLICE_RE) & ~tab.isin(*TIME_PRESETS)
-        preset = F.lit(None).cast("string")
-        for name, pat in TIME_PRESETS.items():
-            preset = F.when(tab == name, F.lit(pat)).otherwise(preset)
-        pattern = F.when(~is_slice, F.coalesce(preset, tab))
-        slice_seconds = F.when(is_slice, F.substring(tab, 3, 30).try_cast("bigint"))
+        def pattern(name: str) -> PatternColumns:
+            return PatternColumns(col(f"{name}_match_all"), col(f"{name}_escaped"))
+
         return cls(
             begin=col("begin_ts"),
             end=col("end_ts"),
-            shift=F.when(col("timezone") == "UTC", col("utc_offset_seconds")).otherwise(0).cast("bigint"),
-            host=col("host"),
+            shift=col("shift"),
+            host=pattern("host"),
             conn_id=col("conn_id"),
-            statement_hash=col("statement_hash"),
-            app_user=col("app_user"),
-            db_user=col("db_user"),
-            sql_pattern=col("sql_pattern"),
-            app_source=col("app_source"),
+            statement_hash=pattern("statement_hash"),
+            app_user=pattern("app_user"),
+            db_user=pattern("db_user"),
+            sql_pattern=pattern("sql_pattern"),
+            app_source=pattern("app_source"),
             error_code=col("error_code"),
-            error_text=col("error_text"),
-            only_errors=col("only_errors") != " ",
+            error_text=pattern("error_text"),
+            only_errors=col("only_errors_on"),
             sql_text_output_length=col("sql_text_output_length"),
             min_mem_gb=col("min_mem_gb"),
             max_mem_gb=col("max_mem_gb"),
@@ -256,9 +268,61 @@ class SettingColumns:
             min_sql_text_length=col("min_sql_text_length"),
             operations=col("operations"),
             aggregate_by=col("aggregate_by"),
-            pattern=pattern,
-            slice_seconds=slice_seconds,
+            pattern=col("time_pattern"),
+            slice_seconds=col("slice_seconds"),
             order_by=col("order_by"),
             result_rows=col("result_rows"),
             literal=False,
+            keep={token: col(f"keep_{token.lower()}") for token in DIMENSION_TOKENS},
+            collapsed={name: col(f"{name}_collapsed") for name in (*COLLAPSIBLE, "conn_id")},
         )
+
+
+# Dimensions whose collapsed value comes from the matching filter setting.
+COLLAPSIBLE = {
+    "host": "host",
+    "statement_hash": "statement_hash",
+    "operation": "operations",
+    "app_user": "app_user",
+    "db_user": "db_user",
+    "app_source": "app_source",
+}
+PATTERN_SETTINGS = ("host", "statement_hash", "app_user", "db_user", "app_source", "error_text")
+
+
+def prepare_settings(settings: DataFrame, prefix: str = "s_") -> DataFrame:
+    """Derive, once per report row, what the rows of that report need.
+
+    ``settings`` holds saved-settings columns with resolved ``begin_ts`` and
+    ``end_ts`` plus ``utc_offset_seconds``.  Every column is kept under
+    ``prefix``; added are prepared patterns, the per-dimension keep flags and
+    collapsed labels, the time pattern or slice length, and the UTC shift.
+    This work is done on the (small) settings table, not on every statement.
+    """
+    c = F.col
+    out = [c(name).alias(prefix + name) for name in settings.columns]
+    for name in PATTERN_SETTINGS:
+        match_all, escaped = pattern_columns(c(name))
+        out += [match_all.alias(f"{prefix}{name}_match_all"), escaped.alias(f"{prefix}{name}_escaped")]
+    match_all, escaped = pattern_columns(c("sql_pattern"), upper=True)
+    out += [match_all.alias(f"{prefix}sql_pattern_match_all"), escaped.alias(f"{prefix}sql_pattern_escaped")]
+    agg = c("aggregate_by")
+    for token in DIMENSION_TOKENS:
+        keep = (agg == "NONE") | agg.contains(token)
+        out.append(keep.alias(f"{prefix}keep_{token.lower()}"))
+    for name, setting in COLLAPSIBLE.items():
+        label = F.when(c(setting) == "%", F.lit("any")).otherwise(c(setting))
+        out.append(label.alias(f"{prefix}{name}_collapsed"))
+    conn = F.when(c("conn_id") == -1, F.lit("any")).otherwise(c("conn_id").cast("string"))
+    out.append(conn.alias(f"{prefix}conn_id_collapsed"))
+    tab = c("time_aggregate_by")
+    is_slice = tab.rlike(TIME_SLICE_RE) & ~tab.isin(*TIME_PRESETS)
+    preset = F.lit(None).cast("string")
+    for name, pat in TIME_PRESETS.items():
+        preset = F.when(tab == name, F.lit(pat)).otherwise(preset)
+    out.append(F.when(~is_slice, F.coalesce(preset, tab)).alias(f"{prefix}time_pattern"))
+    out.append(F.when(is_slice, F.substring(tab, 3, 30).try_cast("bigint")).alias(f"{prefix}slice_seconds"))
+    shift = F.when(c("timezone") == "UTC", c("utc_offset_seconds")).otherwise(0).cast("bigint")
+    out.append(shift.alias(f"{prefix}shift"))
+    out.append((c("only_errors") != " ").alias(f"{prefix}only_errors_on"))
+    return settings.select(*out)

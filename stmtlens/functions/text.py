@@ -1,12 +1,39 @@
 """Text expressions: patterns, error labels and the SQL abbreviation."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stmtlens.spec import SQL_PREFIX_LENGTH, SQL_TEXT_UNLIMITED
 
 
-def like(value: Column, pattern: Column | str) -> Column:
+@dataclass(frozen=True)
+class PatternColumns:
+    """A LIKE pattern held per report row, prepared once per report.
+
+    ``match_all`` is true when the pattern is only ``%`` (a NULL check);
+    ``escaped`` is the pattern with each backslash doubled.
+    """
+
+    match_all: Column
+    escaped: Column
+
+
+def escape_pattern(pattern: Column) -> Column:
+    """Double each backslash: Spark reads it as an escape, the report does not."""
+    return F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
+
+
+def pattern_columns(pattern: Column, upper: bool = False) -> tuple[Column, Column]:
+    """``(match_all, escaped)`` for a pattern column, optionally upper-cased."""
+    text = F.upper(pattern) if upper else pattern
+    return pattern.rlike("^%+$"), escape_pattern(text)
+
+
+def like(value: Column, pattern: Column | str | PatternColumns) -> Column:
     """``value LIKE pattern`` with ``%`` and ``_`` only; backslash is ordinary.
 
     Spark reads a backslash in a pattern as an escape, so each one is doubled
@@ -16,7 +43,9 @@ def like(value: Column, pattern: Column | str) -> Column:
         if pattern and set(pattern) == {"%"}:
             return value.isNotNull()
         return value.like(pattern.replace("\\", "\\\\"))
-    return F.like(value, F.replace(pattern, F.lit("\\"), F.lit("\\\\")))
+    if isinstance(pattern, PatternColumns):
+        return F.when(pattern.match_all, value.isNotNull()).otherwise(F.like(value, pattern.escaped))
+    return F.like(value, escape_pattern(pattern))
 
 
 def sql_prefix(statement_string: Column) -> Column:

@@ -25,6 +25,8 @@ GIB = 1073741824
 
 def keeps(s: SettingColumns, token: str) -> Column | bool:
     """Whether the dimension ``token`` keeps its value (a Column for saved reports)."""
+    if s.keep is not None:
+        return s.keep[token]
     if isinstance(s.aggregate_by, str):
         return s.aggregate_by == "NONE" or token in s.aggregate_by
     return (s.aggregate_by == "NONE") | s.aggregate_by.contains(token)
@@ -64,18 +66,20 @@ def dimension_columns(s: SettingColumns) -> list[tuple[str, Column, bool]]:
         "error": error_label(F.col("error_code"), F.col("error_text")),
         "bind_values": F.col("parameters"),
     }
-    collapsed = {
-        "start_time": F.lit("any"),
-        "host": _filter_text(s.host),
-        "statement_hash": _filter_text(s.statement_hash),
-        "conn_id": F.when(s.conn_id == -1, F.lit("any")).otherwise(s.conn_id.cast("string")),
-        "operation": _filter_text(s.operations),
-        "app_user": _filter_text(s.app_user),
-        "db_user": _filter_text(s.db_user),
-        "app_source": _filter_text(s.app_source),
-        "error": F.lit("any"),
-        "bind_values": F.lit("any"),
-    }
+    constant = {"start_time": F.lit("any"), "error": F.lit("any"), "bind_values": F.lit("any")}
+    if s.collapsed is not None:
+        collapsed = {**constant, **s.collapsed}
+    else:
+        collapsed = {
+            **constant,
+            "host": _filter_text(s.host),
+            "statement_hash": _filter_text(s.statement_hash),
+            "conn_id": F.when(s.conn_id == -1, F.lit("any")).otherwise(s.conn_id.cast("string")),
+            "operation": _filter_text(s.operations),
+            "app_user": _filter_text(s.app_user),
+            "db_user": _filter_text(s.db_user),
+            "app_source": _filter_text(s.app_source),
+        }
     tokens = dict(
         start_time="TIME",
         host="HOST",

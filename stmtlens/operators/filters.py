@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stmtlens.functions.settings import SettingColumns
-from stmtlens.functions.text import like, sql_prefix
+from stmtlens.functions.text import PatternColumns, like, sql_prefix
 from stmtlens.spec import TOTAL_OPERATIONS, ReportSpec, last_days_window
 
 GIB = 1073741824
@@ -122,7 +122,12 @@ def sql_text_matches(pattern: Column | str, prefix: Column | None = None) -> Col
 
     ``prefix`` is that 5,000-character prefix when the rows already carry it.
     """
-    upper = pattern.upper() if isinstance(pattern, str) else F.upper(pattern)
+    if isinstance(pattern, str):
+        upper = pattern.upper()
+    elif isinstance(pattern, PatternColumns):
+        upper = pattern  # prepared upper-cased with its report
+    else:
+        upper = F.upper(pattern)
     text = sql_prefix(F.col("statement_string")) if prefix is None else prefix
     return like(F.upper(text), upper)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +72,12 @@ def number_rows(
     keys = [F.col(c) for c in partition_by]
     ordered = df.orderBy(*[k.asc_nulls_last() for k in keys], *order)
     tagged = ordered.withColumn("_task", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    # Persisted first so that writing the checkpoint does not compute the
+    # sorted rows a second time; the checkpoint then cuts the lineage.
+    tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpointed = tagged.checkpoint(eager=True)
+    tagged.unpersist()
+    tagged = checkpointed
     counts = tagged.groupBy("_task", *partition_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )

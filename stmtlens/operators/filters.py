@@ -162,10 +162,24 @@ def window_filter(s: SettingColumns) -> Column:
     return F.col("start_time").between(lo, hi)
 
 
+def date_partition_filter(s: SettingColumns) -> Column:
+    """The window on ``start_date``, for logs partitioned by date (as loaded)."""
+    lo = F.to_date(F.timestamp_add("SECOND", s.shift, s.begin))
+    hi = F.to_date(F.timestamp_add("SECOND", s.shift, s.end))
+    return F.col("start_date").between(lo, hi)
+
+
 def select_statements(statements: DataFrame, spec: ReportSpec | SettingColumns) -> DataFrame:
-    """The statements a report looks at: its window plus every attribute filter."""
+    """The statements a report looks at: its window plus every attribute filter.
+
+    A log that carries ``start_date`` (the loaded, date-partitioned table) also
+    gets the window on that column, so whole date partitions are skipped.
+    """
     s = SettingColumns.from_spec(spec) if isinstance(spec, ReportSpec) else spec
-    return statements.where(window_filter(s) & attribute_filter(s))
+    condition = window_filter(s) & attribute_filter(s)
+    if "start_date" in statements.columns:
+        condition = date_partition_filter(s) & condition
+    return statements.where(condition)
 
 
 def filter_statements(statements: DataFrame, spec: ReportSpec) -> DataFrame:

@@ -70,13 +70,17 @@ def number_rows(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
         )
     keys = [F.col(c) for c in partition_by]
+    # The range partitioning samples its input in a job of its own; keeping
+    # the input lets the sample and the sort share one computation.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = df.orderBy(*[k.asc_nulls_last() for k in keys], *order)
     tagged = ordered.withColumn("_task", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    # Persisted first so that writing the checkpoint does not compute the
-    # sorted rows a second time; the checkpoint then cuts the lineage.
+    # Kept as well, so writing the checkpoint does not sort a second time; the
+    # checkpoint then cuts the lineage and both copies are released.
     tagged.persist(StorageLevel.MEMORY_AND_DISK)
     checkpointed = tagged.checkpoint(eager=True)
     tagged.unpersist()
+    df.unpersist()
     tagged = checkpointed
     counts = tagged.groupBy("_task", *partition_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")

@@ -357,3 +357,23 @@ SELECT coalesce(a.statement_hash, b.statement_hash) AS statement_hash,
 FROM ({_week_sql("2026-02-09 00:00:00", "2026-02-16 00:00:00")}) a
 FULL OUTER JOIN ({_week_sql("2026-02-16 00:00:00", "2026-02-23 00:00:00")}) b USING (statement_hash)
 """
+
+
+def by_hour_utc(spark: SparkSession, folder: str, utc_offset_seconds: int = 3600) -> DataFrame:
+    """Hourly cost in UTC mode: the window and the labels use server time minus
+    the fixed offset (here one hour east of UTC)."""
+    spec = shipped_spec(
+        begin_time="2026/02/14 00:00:00", end_time="2026/02/16 00:00:00", timezone="UTC",
+        utc_offset_seconds=utc_offset_seconds, aggregate_by="TIME", time_aggregate_by="HOUR",
+    )
+    return _by_time(spark, folder, spec)
+
+
+BY_HOUR_UTC_SQL = f"""
+SELECT strftime(start_time - INTERVAL 3600 SECOND, '%Y/%m/%d %H') AS start_time, count(*) AS executions,
+       {ELAPSED_SQL} AS elapsed_ms
+FROM ({network_counted_sql(
+    "SELECT * FROM statements WHERE start_time - INTERVAL 3600 SECOND BETWEEN TIMESTAMP '2026-02-14 00:00:00'"
+    f" AND TIMESTAMP '2026-02-16 00:00:00' AND {TOTAL_OPERATIONS_SQL} AND {NOT_NULL_SQL}")})
+GROUP BY 1
+"""

@@ -208,3 +208,18 @@ def approx_top_hashes_by_duration(spark: SparkSession, folder: str, k: int = 10)
     order = [F.col("_total").desc(), F.col("statement_hash")]
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return ranked.select("rank", "statement_hash", (F.col("_total") / 1000).cast("double").alias("est_elapsed_ms"))
+
+
+def memory_floor_by_hash(spark: SparkSession, folder: str, min_mem_gb: float = 1.0) -> DataFrame:
+    """Hashes of executions that used at least ``min_mem_gb`` GiB (raw value),
+    ranked by their total guarded memory, every group numbered."""
+    spec = shipped_spec(aggregate_by="HASH", order_by="MEMORY", min_mem_gb=min_mem_gb, row_num=True)
+    return _ranked(spark, folder, spec, ["statement_hash", "executions", "mem_used_gb", "mem_per_exec_gb"])
+
+
+MEMORY_FLOOR_BY_HASH_SQL = _top_sql(
+    f"statement_hash, count(*) AS executions, {cut2_sql(f'sum({CLEAN_MEMORY_SQL})', '1073741824')} AS mem_used_gb,"
+    f" {cut2_sql(f'sum({CLEAN_MEMORY_SQL})', 'count(*) * 1073741824')} AS mem_per_exec_gb",
+    "statement_hash", f"sum({CLEAN_MEMORY_SQL}) DESC NULLS LAST, statement_hash ASC NULLS LAST", None,
+    counted=network_counted_sql(SHIPPED_SELECTION_SQL + " AND memory_size >= 1073741824"),
+)

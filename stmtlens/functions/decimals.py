@@ -30,3 +30,17 @@ def cut2(numerator: Column, denominator: Column | int) -> Column:
 def truncated_int(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` truncated toward zero, as bigint."""
     return exact_div(numerator, denominator).cast("bigint")
+
+
+def cut2_sql(numerator: str, denominator: str) -> str:
+    """SQL text of :func:`cut2` for SQL operands (column names or expressions)."""
+    a = f"(CAST({numerator} AS {WIDE}) * 100)"
+    b = f"CAST({denominator} AS {WIDE})"
+    return f"CAST(CAST(({a} - {a} % {b}) / {b} AS {WIDE}) / 100 AS DECIMAL(18,2))"
+
+
+def truncated_int_sql(numerator: str, denominator: str) -> str:
+    """SQL text of :func:`truncated_int`."""
+    a = f"CAST({numerator} AS {WIDE})"
+    b = f"CAST({denominator} AS {WIDE})"
+    return f"CAST(({a} - {a} % {b}) / {b} AS BIGINT)"

@@ -25,3 +25,18 @@ def clean_records(records: Column) -> Column:
 def clean_memory(memory_size: Column) -> Column:
     """0 from 10^6 GiB up; negatives and NULL pass through."""
     return F.when(memory_size >= MEMORY_LIMIT, F.lit(0).cast("bigint")).otherwise(memory_size)
+
+
+def clean_cpu_sql(column: str) -> str:
+    """SQL text of :func:`clean_cpu` for a named column."""
+    return f"CASE WHEN {column} BETWEEN 0 AND {CPU_LIMIT} THEN {column} ELSE CAST(0 AS BIGINT) END"
+
+
+def clean_records_sql(column: str) -> str:
+    """SQL text of :func:`clean_records` for a named column."""
+    return f"CASE WHEN {column} BETWEEN 0 AND {RECORDS_LIMIT} THEN {column} ELSE CAST(0 AS BIGINT) END"
+
+
+def clean_memory_sql(column: str) -> str:
+    """SQL text of :func:`clean_memory` for a named column."""
+    return f"CASE WHEN {column} >= {MEMORY_LIMIT} THEN CAST(0 AS BIGINT) ELSE {column} END"

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stmtlens.functions.decimals import cut2, truncated_int
-from stmtlens.functions.guards import clean_cpu, clean_memory, clean_records
+from stmtlens.functions.decimals import cut2_sql, truncated_int_sql
+from stmtlens.functions.guards import clean_cpu_sql, clean_memory_sql, clean_records_sql
 from stmtlens.functions.settings import SettingColumns
 from stmtlens.functions.text import abbreviate_sql, error_label, sql_prefix, uniform_or_various
 from stmtlens.functions.timelabels import event_time, slice_label, time_label
@@ -22,6 +22,39 @@ from stmtlens.spec import DIMENSION_COLUMNS
 SUM_TYPE = "decimal(38,0)"
 GIB = 1073741824
 
+# Aggregates over enriched statement rows: exact sums that stay unrounded
+# until after ranking.  Written as SQL so each is one expression to build.
+SUMS_SQL = {
+    "executions": "count(1)",
+    "sum_duration": f"sum(CAST(duration_microsec AS {SUM_TYPE}))",
+    "sum_cpu": f"sum(CAST({clean_cpu_sql('cpu_time')} AS {SUM_TYPE}))",
+    "sum_server": f"sum(CAST(server_duration AS {SUM_TYPE}))",
+    "sum_lock": f"sum(CAST(lock_wait_duration AS {SUM_TYPE}))",
+    "sum_records": f"sum(CAST({clean_records_sql('records')} AS {SUM_TYPE}))",
+    "sum_memory": f"sum(CAST({clean_memory_sql('memory_size')} AS {SUM_TYPE}))",
+    "avg_len": "avg(sql_len)",
+    "sum_len": "sum(sql_len)",
+    "count_len": "count(sql_len)",
+    "min_text": "min(sql_prefix)",
+    "max_text": "max(sql_prefix)",
+    "min_locations": "min(location_statistics)",
+    "max_locations": "max(location_statistics)",
+}
+
+# Report values derived from the sums, cut toward zero to two places.
+MEASURES_SQL = {
+    "elapsed_ms": cut2_sql("sum_duration", "1000"),
+    "cpu_ms": cut2_sql("sum_cpu", "1000"),
+    "ela_per_exec_ms": cut2_sql("sum_duration", "executions * 1000"),
+    "srv_per_exec_ms": cut2_sql("sum_server", "executions * 1000"),
+    "rec_per_exec": cut2_sql("sum_records", "executions"),
+    "lock_per_exec_ms": cut2_sql("sum_lock", "executions * 1000"),
+    "cpu_per_exec_ms": cut2_sql("sum_cpu", "executions * 1000"),
+    "mem_used_gb": cut2_sql("sum_memory", str(GIB)),
+    "mem_per_exec_gb": cut2_sql("sum_memory", f"executions * {GIB}"),
+    "sql_len": truncated_int_sql("sum_len", "count_len"),
+}
+
 
 def keeps(s: SettingColumns, token: str) -> Column | bool:
     """Whether the dimension ``token`` keeps its value (a Column for saved reports)."""
@@ -128,22 +161,7 @@ def aggregate_statements(enriched: DataFrame, s: SettingColumns, keys: list[Colu
         # A grouping key keeps "no rows in, no rows out"; a global aggregate
         # would return one row of zeros for an empty selection.
         group_by = [F.lit(1).alias("_all")]
-    grouped = enriched.groupBy(*group_by).agg(
-        F.count(F.lit(1)).alias("executions"),
-        F.sum(F.col("duration_microsec").cast(SUM_TYPE)).alias("sum_duration"),
-        F.sum(clean_cpu(F.col("cpu_time")).cast(SUM_TYPE)).alias("sum_cpu"),
-        F.sum(F.col("server_duration").cast(SUM_TYPE)).alias("sum_server"),
-        F.sum(F.col("lock_wait_duration").cast(SUM_TYPE)).alias("sum_lock"),
-        F.sum(clean_records(F.col("records")).cast(SUM_TYPE)).alias("sum_records"),
-        F.sum(clean_memory(F.col("memory_size")).cast(SUM_TYPE)).alias("sum_memory"),
-        F.avg("sql_len").alias("avg_len"),
-        F.sum("sql_len").alias("sum_len"),
-        F.count("sql_len").alias("count_len"),
-        F.min("sql_prefix").alias("min_text"),
-        F.max("sql_prefix").alias("max_text"),
-        F.min("location_statistics").alias("min_locations"),
-        F.max("location_statistics").alias("max_locations"),
-    )
+    grouped = enriched.groupBy(*group_by).agg(*[F.expr(sql).alias(name) for name, sql in SUMS_SQL.items()])
     constants = [c.alias(n) for n, c, const in dims if const]
     if constants:
         grouped = grouped.select(*[c for c in grouped.columns if c != "_all"], *constants)
@@ -152,20 +170,10 @@ def aggregate_statements(enriched: DataFrame, s: SettingColumns, keys: list[Colu
 
 def with_measures(grouped: DataFrame, s: SettingColumns) -> DataFrame:
     """Derive the report's values from the exact sums."""
-    n = F.col("executions")
     representative = F.ltrim(uniform_or_various(F.col("min_text"), F.col("max_text")))
     return grouped.select(
         "*",
-        cut2(F.col("sum_duration"), 1000).alias("elapsed_ms"),
-        cut2(F.col("sum_cpu"), 1000).alias("cpu_ms"),
-        cut2(F.col("sum_duration"), n * 1000).alias("ela_per_exec_ms"),
-        cut2(F.col("sum_server"), n * 1000).alias("srv_per_exec_ms"),
-        cut2(F.col("sum_records"), n).alias("rec_per_exec"),
-        cut2(F.col("sum_lock"), n * 1000).alias("lock_per_exec_ms"),
-        cut2(F.col("sum_cpu"), n * 1000).alias("cpu_per_exec_ms"),
-        cut2(F.col("sum_memory"), GIB).alias("mem_used_gb"),
-        cut2(F.col("sum_memory"), n * GIB).alias("mem_per_exec_gb"),
-        truncated_int(F.col("sum_len"), F.col("count_len")).alias("sql_len"),
+        *[F.expr(sql).alias(name) for name, sql in MEASURES_SQL.items()],
         representative.alias("representative_sql"),
         abbreviate_sql(representative, s.sql_text_output_length).alias("sql_text"),
         uniform_or_various(F.col("min_locations"), F.col("max_locations")).alias("location_statistics"),

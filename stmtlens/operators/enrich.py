@@ -55,8 +55,13 @@ def location_summary(locations: DataFrame) -> DataFrame:
     Items read ``'<peak MiB rounded half up> MB (host:port)'``, largest
     unrounded peak first, ties by host then port, joined by ``;``.  Items with
     a NULL part are skipped; an id with no item gets NULL.
+
+    The samples are shuffled once, by execution id; the peaks per location and
+    the summary per execution then both run inside that partitioning.  Id 0,
+    which may hold many rows, is dropped before the shuffle.
     """
-    peaks = location_peaks(locations.where(F.col("statement_execution_id") != 0))
+    by_execution = locations.where(F.col("statement_execution_id") != 0).repartition("statement_execution_id")
+    peaks = location_peaks(by_execution)
     peak, host, port = F.col("peak_memory"), F.col("execution_host"), F.col("execution_port")
     mib = F.round(peak.cast("decimal(38,0)") / MIB, 0).cast("decimal(38,0)").cast("string")
     text = F.concat(mib, F.lit(" MB ("), host, F.lit(":"), port.cast("string"), F.lit(")"))

@@ -60,7 +60,9 @@ def number_rows(
 ) -> DataFrame:
     """Number every row 1, 2, ... in ``order`` (restarting per ``partition_by``).
 
-    The result is globally sorted by ``partition_by`` then ``order``.  Only a
+    The result keeps the sorted layout: within a partition rows follow the
+    order, and every row of a partition precedes every row of the next one, so
+    ``sortWithinPartitions("row_num")`` is enough to read it in order.  Only a
     table of (task, partition key) counts, at most one row per task and key
     boundary, is broadcast back to the rows.
     """

@@ -24,8 +24,12 @@ def report_formatting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expensive_statement_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The shipped run end to end: the formatted report in rank order."""
-    return report_formatting(spark, folder).orderBy("row_num")
+    """The shipped run end to end: the formatted report in rank order.
+
+    The numbered report is already range-partitioned in rank order, so a sort
+    inside each partition puts every row in place without another shuffle.
+    """
+    return report_formatting(spark, folder).sortWithinPartitions("row_num")
 
 
 def report_csv_export(spark: SparkSession, folder: str, table: str = REPORT_TABLE) -> DataFrame:

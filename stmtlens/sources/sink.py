@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 
 from stmtlens.sources.loads import save_table
 
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A header, blanks kept (numbers are right-aligned by padding), and NULL
+# written as \N so that it reads back apart from empty text.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
 
 
 def write_report(report: DataFrame, table: str) -> DataFrame:
     """Save a formatted report as the CSV table ``table``, replacing the last one.
 
     Leading and trailing blanks are kept, because the numbers are right-aligned
-    by padding.  Rows are written in report order across the part files.
+    by padding; NULL is written as ``\\N``.  Rows are written in report order
+    across the part files.
     """
     return save_table(report, table, fmt="csv", options=CSV_OPTIONS)

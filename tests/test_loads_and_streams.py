@@ -85,3 +85,39 @@ def test_streaming_slice_totals_equal_the_batch_totals(spark, scratch):
     )
     assert as_multiset(streamed.collect()) == as_multiset(once.collect())
     assert streamed.where(F.col("host") == "late-host").count() == 1
+
+
+def test_csv_report_keeps_padding_and_placeholders(spark, sf0001):
+    from stmtlens.plans.reports import expensive_statement_report, report_csv_export
+
+    written = report_csv_export(spark, sf0001, table="t_report_csv")
+    expected = expensive_statement_report(spark, sf0001)
+    got = written.select(*expected.columns)
+    assert as_multiset(got.collect()) == as_multiset(expected.collect())
+    assert written.where(F.col("executions").startswith(" ")).count() == written.count()
+
+
+def test_formatted_report_reads_in_rank_order(spark, sf0001):
+    from stmtlens.plans.reports import expensive_statement_report
+
+    numbers = [r["row_num"] for r in expensive_statement_report(spark, sf0001).collect()]
+    assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_loaded_log_prunes_dates_and_gives_the_same_report(spark, sf001):
+    import contextlib
+    import io
+
+    from stmtlens import statement_report
+    from stmtlens.plans import shipped
+
+    table = statement_log_load(spark, sf001, table="t_statement_log_pruned")
+    spec = shipped.shipped_spec(aggregate_by="HASH")
+    net = shipped.network_io(spark, sf001)
+    from_table = statement_report(table, net, None, spec)
+    from_files = statement_report(shipped.statements(spark, sf001), net, None, spec)
+    assert as_multiset(from_table.collect()) == as_multiset(from_files.collect())
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        from_table.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(start_date" in out.getvalue()

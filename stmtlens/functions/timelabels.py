@@ -58,14 +58,17 @@ def _tokenize(pattern: str) -> list[str]:
     return parts
 
 
-def time_label(ts: Column, pattern: str | Column) -> Column:
+def time_label(ts: Column, pattern: str | Column, text: Column | None = None) -> Column:
     """Format ``ts`` by a time pattern in the report's tokens.
 
     A literal pattern is compiled into a concatenation of substrings.  A pattern
     held in a column (one per saved report) is filled in token by token; tokens
     never overlap, and the weekday goes last so its letters are not read again.
+    ``text`` may pass ``timestamp_text(ts)`` when it is already a column.
     """
-    text = timestamp_text(ts)
+    text = timestamp_text(ts) if text is None else text
+    if isinstance(pattern, str) and pattern == "YYYY/MM/DD HH24:MI:SS":
+        return F.translate(text, "-", "/")
     if isinstance(pattern, str):
         pieces = []
         for part in _tokenize(pattern):
@@ -91,7 +94,7 @@ def slice_start(ts: Column, seconds: Column | int) -> Column:
 
 def slice_label(ts: Column, seconds: Column | int) -> Column:
     """``'yyyy/MM/dd HH:mm:ss'`` of the slice start."""
-    return time_label(slice_start(ts, seconds), "YYYY/MM/DD HH24:MI:SS")
+    return F.translate(timestamp_text(slice_start(ts, seconds)), "-", "/")
 
 
 def event_time(start_time: Column, shift_seconds: Column | int) -> Column:

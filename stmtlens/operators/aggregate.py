@@ -16,7 +16,7 @@ from stmtlens.functions.decimals import cut2_sql, truncated_int_sql
 from stmtlens.functions.guards import clean_cpu_sql, clean_memory_sql, clean_records_sql
 from stmtlens.functions.settings import SettingColumns
 from stmtlens.functions.text import abbreviate_sql, error_label, sql_prefix, uniform_or_various
-from stmtlens.functions.timelabels import event_time, slice_label, time_label
+from stmtlens.functions.timelabels import event_time, slice_label, time_label, timestamp_text
 from stmtlens.spec import DIMENSION_COLUMNS
 
 SUM_TYPE = "decimal(38,0)"
@@ -71,14 +71,26 @@ def _filter_text(setting: Column | str) -> Column:
     return F.when(setting == "%", F.lit("any")).otherwise(setting)
 
 
+def with_report_time(rows: DataFrame, s: SettingColumns) -> DataFrame:
+    """Add the report time (server time moved by the UTC shift) and its text,
+    once per row, for the TIME labels to read."""
+    timed = rows.withColumn("_report_time", event_time(F.col("start_time"), s.shift))
+    return timed.withColumn("_report_text", timestamp_text(F.col("_report_time")))
+
+
 def report_time_label(s: SettingColumns) -> Column:
-    """The TIME value: the report time formatted by the pattern, or its slice."""
-    ts = event_time(F.col("start_time"), s.shift)
+    """The TIME value: the report time formatted by the pattern, or its slice.
+
+    Reads the columns added by :func:`with_report_time`.
+    """
+    ts, text = F.col("_report_time"), F.col("_report_text")
     if s.literal:
         if s.slice_seconds is not None:
             return slice_label(ts, s.slice_seconds)
-        return time_label(ts, s.pattern)
-    return F.when(s.slice_seconds.isNotNull(), slice_label(ts, s.slice_seconds)).otherwise(time_label(ts, s.pattern))
+        return time_label(ts, s.pattern, text)
+    return F.when(s.slice_seconds.isNotNull(), slice_label(ts, s.slice_seconds)).otherwise(
+        time_label(ts, s.pattern, text)
+    )
 
 
 def dimension_columns(s: SettingColumns) -> list[tuple[str, Column, bool]]:
@@ -155,6 +167,8 @@ def aggregate_statements(enriched: DataFrame, s: SettingColumns, keys: list[Colu
     is below ``min_sql_text_length`` are dropped here, before ranking.
     """
     keys = keys or []
+    if keeps(s, "TIME") is not False:
+        enriched = with_report_time(enriched, s)
     dims = dimension_columns(s)
     group_by = [*keys, *[c.alias(n) for n, c, const in dims if not const]]
     if not group_by:

@@ -73,8 +73,11 @@ def number_rows(
         )
     keys = [F.col(c) for c in partition_by]
     # The range partitioning samples its input in a job of its own; keeping
-    # the input lets the sample and the sort share one computation.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
+    # the input lets the sample and the sort share one computation.  A frame
+    # the caller already keeps is left as it is.
+    keep_input = not df.is_cached
+    if keep_input:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = df.orderBy(*[k.asc_nulls_last() for k in keys], *order)
     tagged = ordered.withColumn("_task", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
     # Kept as well, so writing the checkpoint does not sort a second time; the
@@ -82,7 +85,8 @@ def number_rows(
     tagged.persist(StorageLevel.MEMORY_AND_DISK)
     checkpointed = tagged.checkpoint(eager=True)
     tagged.unpersist()
-    df.unpersist()
+    if keep_input:
+        df.unpersist()
     tagged = checkpointed
     counts = tagged.groupBy("_task", *partition_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")

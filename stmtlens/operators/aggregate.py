@@ -41,6 +41,17 @@ SUMS_SQL = {
     "max_locations": "max(location_statistics)",
 }
 
+# The same aggregates when the rows carry ids of their texts (see
+# ``stmtlens.plans.batch``): min and max of fixed-width ids keep a hash
+# aggregate, and equal ids mean equal texts.
+ID_SUMS_SQL = {
+    **{k: v for k, v in SUMS_SQL.items() if k not in ("min_text", "max_text", "min_locations", "max_locations")},
+    "min_text_id": "min(_text_id)",
+    "max_text_id": "max(_text_id)",
+    "min_locations_id": "min(_locations_id)",
+    "max_locations_id": "max(_locations_id)",
+}
+
 # Report values derived from the sums, cut toward zero to two places.
 MEASURES_SQL = {
     "elapsed_ms": cut2_sql("sum_duration", "1000"),
@@ -158,7 +169,9 @@ def narrow_statements(statements: DataFrame) -> DataFrame:
     )
 
 
-def aggregate_statements(enriched: DataFrame, s: SettingColumns, keys: list[Column] | None = None) -> DataFrame:
+def aggregate_statements(
+    enriched: DataFrame, s: SettingColumns, keys: list[Column] | None = None, sums: dict[str, str] = SUMS_SQL
+) -> DataFrame:
     """Group enriched statement rows by the dimensions and sum the measures.
 
     ``enriched`` holds narrowed statement rows with ``server_duration`` and
@@ -175,20 +188,32 @@ def aggregate_statements(enriched: DataFrame, s: SettingColumns, keys: list[Colu
         # A grouping key keeps "no rows in, no rows out"; a global aggregate
         # would return one row of zeros for an empty selection.
         group_by = [F.lit(1).alias("_all")]
-    grouped = enriched.groupBy(*group_by).agg(*[F.expr(sql).alias(name) for name, sql in SUMS_SQL.items()])
+    grouped = enriched.groupBy(*group_by).agg(*[F.expr(sql).alias(name) for name, sql in sums.items()])
     constants = [c.alias(n) for n, c, const in dims if const]
     if constants:
         grouped = grouped.select(*[c for c in grouped.columns if c != "_all"], *constants)
     return grouped.where((s.min_sql_text_length == -1) | (F.col("avg_len") >= s.min_sql_text_length))
 
 
-def with_measures(grouped: DataFrame, s: SettingColumns) -> DataFrame:
-    """Derive the report's values from the exact sums."""
-    representative = F.ltrim(uniform_or_various(F.col("min_text"), F.col("max_text")))
+def with_measures(
+    grouped: DataFrame,
+    s: SettingColumns,
+    sql_text: Column | None = None,
+    locations: Column | None = None,
+) -> DataFrame:
+    """Derive the report's values from the exact sums.
+
+    ``sql_text`` and ``locations`` replace the group's common (or 'various')
+    SQL text and location summary when the caller derives them otherwise.
+    """
+    common = uniform_or_various(F.col("min_text"), F.col("max_text")) if sql_text is None else sql_text
+    if locations is None:
+        locations = uniform_or_various(F.col("min_locations"), F.col("max_locations"))
+    representative = F.ltrim(common)
     return grouped.select(
         "*",
         *[F.expr(sql).alias(name) for name, sql in MEASURES_SQL.items()],
         representative.alias("representative_sql"),
         abbreviate_sql(representative, s.sql_text_output_length).alias("sql_text"),
-        uniform_or_various(F.col("min_locations"), F.col("max_locations")).alias("location_statistics"),
+        locations.alias("location_statistics"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stmtlens.plans.groupings import ELAPSED_SQL, SHIPPED_COUNTED_SQL, SQL_LEN_SQL, _groups
+from stmtlens.plans.groupings import ELAPSED_SQL, SHIPPED_COUNTED_SQL, SQL_LEN_SQL
 from stmtlens.plans.report import statement_report
 from stmtlens.plans.shipped import (
     CLEAN_CPU_SQL,

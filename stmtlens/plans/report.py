@@ -18,6 +18,10 @@ from stmtlens.operators.format import REPORT_COLUMNS
 from stmtlens.operators.rank import number_rows, report_order, top_rows
 from stmtlens.spec import ReportSpec
 
+# Row limits up to this size use a top-k that keeps N rows per task; larger
+# limits number all groups across the cluster and keep the first N.
+MAX_TOP_ROWS = 100_000
+
 
 def enriched_statements(
     statements: DataFrame,
@@ -61,15 +65,19 @@ def statement_report(
 ) -> DataFrame:
     """The typed report: 23 columns in report order, ranked.
 
-    ``row_num`` is added when the spec has a row limit or asks for it.  Without
-    a limit, numbering is distributed (see :func:`stmtlens.operators.rank.number_rows`).
+    ``row_num`` is added when the spec has a row limit or asks for it.  Small
+    limits use a bounded top-k; without a limit, or for a very large one,
+    numbering is distributed (see :func:`stmtlens.operators.rank.number_rows`).
     """
     s = SettingColumns.from_spec(spec)
     groups = grouped_report(statements, network_io, locations, spec)
     order = report_order(s)
     columns = list(REPORT_COLUMNS)
-    if spec.result_rows is not None:
+    if spec.result_rows is not None and spec.result_rows <= MAX_TOP_ROWS:
         return top_rows(groups, order, spec.result_rows).select(*columns, "row_num")
+    if spec.result_rows is not None:
+        numbered = number_rows(groups, order)
+        return numbered.where(F.col("row_num") <= spec.result_rows).select(*columns, "row_num")
     if spec.row_num:
         return number_rows(groups, order).select(*columns, "row_num")
     return groups.orderBy(*order).select(*columns)

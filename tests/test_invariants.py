@@ -59,3 +59,15 @@ def test_distributed_numbering_equals_a_window_row_number(spark):
     got = number_rows(df.repartition(7), order, partition_by=["p"]).select("p", "k", "tie", "row_num")
     want = df.select("p", "k", "tie", F.row_number().over(Window.partitionBy("p").orderBy(*order)).alias("row_num"))
     assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_large_row_limits_number_across_the_cluster(tables, monkeypatch):
+    import stmtlens.plans.report as report
+
+    st, net, _ = tables
+    spec = shipped.shipped_spec(aggregate_by="HASH", order_by="DURATION", result_rows=7)
+    small = statement_report(st, net, None, spec).collect()
+    monkeypatch.setattr(report, "MAX_TOP_ROWS", 3)
+    large = statement_report(st, net, None, spec).collect()
+    assert as_multiset(small) == as_multiset(large)
+    assert sorted(r["row_num"] for r in large) == list(range(1, 8))

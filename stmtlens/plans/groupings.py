@@ -377,3 +377,26 @@ FROM ({network_counted_sql(
     f" AND TIMESTAMP '2026-02-16 00:00:00' AND {TOTAL_OPERATIONS_SQL} AND {NOT_NULL_SQL}")})
 GROUP BY 1
 """
+
+
+def by_time_slice_utc(spark: SparkSession, folder: str, utc_offset_seconds: int = 3600) -> DataFrame:
+    """15-minute slices in UTC mode: slices are counted from 2014-01-01 on
+    server time minus the fixed offset, over the same shifted window."""
+    spec = shipped_spec(
+        begin_time="2026/02/14 00:00:00", end_time="2026/02/16 00:00:00", timezone="UTC",
+        utc_offset_seconds=utc_offset_seconds, aggregate_by="TIME", time_aggregate_by="TS900",
+    )
+    return _by_time(spark, folder, spec)
+
+
+BY_TIME_SLICE_UTC_SQL = f"""
+SELECT strftime(TIMESTAMP '2014-01-01 00:00:00' + to_seconds(
+         date_diff('second', TIMESTAMP '2014-01-01 00:00:00', start_time - INTERVAL 3600 SECOND)
+         - (date_diff('second', TIMESTAMP '2014-01-01 00:00:00', start_time - INTERVAL 3600 SECOND) % 900)),
+         '%Y/%m/%d %H:%M:%S') AS start_time,
+       count(*) AS executions, {ELAPSED_SQL} AS elapsed_ms
+FROM ({network_counted_sql(
+    "SELECT * FROM statements WHERE start_time - INTERVAL 3600 SECOND BETWEEN TIMESTAMP '2026-02-14 00:00:00'"
+    f" AND TIMESTAMP '2026-02-16 00:00:00' AND {TOTAL_OPERATIONS_SQL} AND {NOT_NULL_SQL}")})
+GROUP BY 1
+"""

@@ -15,7 +15,9 @@ from stmtlens.plans.report import statement_report
 from stmtlens.plans.shipped import (
     CLEAN_CPU_SQL,
     CLEAN_MEMORY_SQL,
+    NOT_NULL_SQL,
     SHIPPED_SELECTION_SQL,
+    SHIPPED_WINDOW_SQL,
     cut2_sql,
     error_label_sql,
     network_counted_sql,
@@ -223,3 +225,24 @@ MEMORY_FLOOR_BY_HASH_SQL = _top_sql(
     "statement_hash", f"sum({CLEAN_MEMORY_SQL}) DESC NULLS LAST, statement_hash ASC NULLS LAST", None,
     counted=network_counted_sql(SHIPPED_SELECTION_SQL + " AND memory_size >= 1073741824"),
 )
+
+
+def select_steps_top_cpu(spark: SparkSession, folder: str, result_rows: int = 15) -> DataFrame:
+    """The statement hashes whose SELECT steps used the most guarded CPU.
+
+    The operations setting 'SELECT' keeps the operations that occur in that
+    text, so only SELECT steps count here, not the TOTAL steps.
+    """
+    spec = shipped_spec(aggregate_by="HASH", order_by="CPU", operations="SELECT", result_rows=result_rows)
+    return _ranked(spark, folder, spec, ["statement_hash", "operation", "executions", "cpu_ms"])
+
+
+SELECT_STEPS_TOP_CPU_SQL = _top_sql(
+    f"statement_hash, 'SELECT' AS operation, count(*) AS executions,"
+    f" {cut2_sql(f'sum({CLEAN_CPU_SQL})', '1000')} AS cpu_ms",
+    "statement_hash", f"sum({CLEAN_CPU_SQL}) DESC NULLS LAST, statement_hash ASC NULLS LAST", 15,
+    counted=network_counted_sql(
+        f"SELECT * FROM statements WHERE {SHIPPED_WINDOW_SQL} AND length(operation) > 0"
+        f" AND strpos('SELECT', operation) > 0 AND {NOT_NULL_SQL}"
+    ),
+)

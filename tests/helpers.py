@@ -7,6 +7,7 @@ import decimal
 
 from stmtlens.sources.tables import LOCATIONS_SCHEMA, NETWORK_IO_SCHEMA, STATEMENTS_SCHEMA
 
+# A made-up statement row for the tests; each test overrides what it checks.
 STATEMENT_DEFAULTS = dict(
     start_time=dt.datetime(2026, 2, 14, 10, 0, 0),
     host="host0",

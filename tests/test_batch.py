@@ -69,3 +69,16 @@ def test_each_batch_run_equals_its_own_report(spark, sf0001, batch_rows):
         assert as_multiset(single.collect()) == as_multiset(batch_rows.get(run["run_id"], [])), settings["spec_name"]
         checked += 1
     assert checked > 10
+
+
+def test_text_ids_are_unique_and_keep_nulls(spark):
+    from stmtlens.plans.batch import with_text_ids
+
+    # made-up texts: a repeat, a NULL and two near copies
+    df = spark.createDataFrame([("a",), ("a",), (None,), ("a ",), ("b",)], "t string")
+    rows, ids = with_text_ids(df, "t", "_id")
+    table = {r["t"]: r["_id"] for r in ids.collect()}
+    assert len(table) == 3 and len(set(table.values())) == 3
+    got = [(r["t"], r["_id"]) for r in rows.collect()]
+    assert all((t is None and i is None) or table[t] == i for t, i in got)
+    assert len(got) == 5

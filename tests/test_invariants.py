@@ -71,3 +71,17 @@ def test_large_row_limits_number_across_the_cluster(tables, monkeypatch):
     large = statement_report(st, net, None, spec).collect()
     assert as_multiset(small) == as_multiset(large)
     assert sorted(r["row_num"] for r in large) == list(range(1, 8))
+
+
+def test_numbering_puts_null_keys_last_and_breaks_ties(spark):
+    # made-up rows: two NULL keys, a tie on 5, and distinct tie-breakers
+    rows = [(None, "a"), (5, "b"), (5, "a"), (7, "c"), (None, "b"), (1, "d")]
+    df = spark.createDataFrame(rows, "k int, tie string").repartition(3)
+    got = number_rows(df, [F.col("k").desc_nulls_last(), F.col("tie").asc_nulls_last()]).collect()
+    ordered = sorted(got, key=lambda r: r["row_num"])
+    assert [(r["k"], r["tie"]) for r in ordered] == [(7, "c"), (5, "a"), (5, "b"), (1, "d"), (None, "a"), (None, "b")]
+
+
+def test_numbering_an_empty_frame(spark):
+    df = spark.createDataFrame([], "k int")
+    assert number_rows(df, [F.col("k").desc()]).collect() == []

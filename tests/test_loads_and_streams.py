@@ -121,3 +121,12 @@ def test_loaded_log_prunes_dates_and_gives_the_same_report(spark, sf001):
     with contextlib.redirect_stdout(out):
         from_table.explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(start_date" in out.getvalue()
+
+
+def test_conform_widens_integers_and_timestamps(spark):
+    df = statements_df(spark, [{}]).withColumn("connection_id", F.col("port")).withColumn(
+        "start_time", F.col("start_time").cast("timestamp")
+    )
+    typed = conform(df, STATEMENTS_SCHEMA)
+    assert typed.schema == STATEMENTS_SCHEMA
+    assert typed.first()["connection_id"] == 30003

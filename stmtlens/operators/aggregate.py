@@ -176,8 +176,10 @@ def aggregate_statements(
 
     ``enriched`` holds narrowed statement rows with ``server_duration`` and
     ``location_statistics``.  ``keys`` are extra grouping columns (a report id
-    when many reports run at once).  Groups whose unrounded average text length
-    is below ``min_sql_text_length`` are dropped here, before ranking.
+    when many reports run at once).  ``sums`` names the aggregates:
+    :data:`SUMS_SQL`, or :data:`ID_SUMS_SQL` for rows that carry text ids.
+    Groups whose unrounded average text length is below
+    ``min_sql_text_length`` are dropped here, before ranking.
     """
     keys = keys or []
     if keeps(s, "TIME") is not False:

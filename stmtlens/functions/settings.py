@@ -25,6 +25,7 @@ from stmtlens.spec import (
     END_ANCHORED_RE,
     LITERAL_TIME_RE,
     MAX_BOUND,
+    MAX_SHIFT_SECONDS,
     MIN_BOUND,
     NOW_RELATIVE_RE,
     ORDER_KEYS,
@@ -35,10 +36,6 @@ from stmtlens.spec import (
     ReportSpec,
 )
 
-# Shifts beyond this many seconds (about 9,500 years) are not valid bounds.
-MAX_SHIFT_SECONDS = 300_000_000_000
-
-
 def literal_time(text: Column) -> Column:
     """The instant of a real ``YYYY/MM/DD HH24:MI:SS`` text, else NULL."""
 
@@ -54,7 +51,7 @@ def literal_time(text: Column) -> Column:
 
 def _shift_seconds(text: Column, prefix_len: int) -> Column:
     unit = F.substring(text, prefix_len + 1, 1)
-    count = F.substring(text, prefix_len + 2, 30).try_cast("decimal(30,0)")
+    count = F.substring(text, prefix_len + 2, 2**31 - 1).try_cast("decimal(30,0)")
     seconds = F.lit(None).cast("decimal(38,0)")
     for name, factor in UNIT_SECONDS.items():
         seconds = F.when(unit == name, count * factor).otherwise(seconds)
@@ -137,7 +134,7 @@ def settings_problem(prefix: str = "") -> Column:
     )
     time_ok = (
         c["time_aggregate_by"].isin(*TIME_PRESETS)
-        | c["time_aggregate_by"].rlike(TIME_SLICE_RE)
+        | (c["time_aggregate_by"].rlike(TIME_SLICE_RE) & F.substring(c["time_aggregate_by"], 3, 2**31 - 1).try_cast("bigint").isNotNull())
         | c["time_aggregate_by"].rlike(TIME_PATTERN_RE)
     )
     rules = [
@@ -321,7 +318,7 @@ def prepare_settings(settings: DataFrame, prefix: str = "s_") -> DataFrame:
     for name, pat in TIME_PRESETS.items():
         preset = F.when(tab == name, F.lit(pat)).otherwise(preset)
     out.append(F.when(~is_slice, F.coalesce(preset, tab)).alias(f"{prefix}time_pattern"))
-    out.append(F.when(is_slice, F.substring(tab, 3, 30).try_cast("bigint")).alias(f"{prefix}slice_seconds"))
+    out.append(F.when(is_slice, F.substring(tab, 3, 2**31 - 1).try_cast("bigint")).alias(f"{prefix}slice_seconds"))
     shift = F.when(c("timezone") == "UTC", c("utc_offset_seconds")).otherwise(0).cast("bigint")
     out.append(shift.alias(f"{prefix}shift"))
     out.append((c("only_errors") != " ").alias(f"{prefix}only_errors_on"))

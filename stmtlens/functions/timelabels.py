@@ -62,8 +62,8 @@ def time_label(ts: Column, pattern: str | Column, text: Column | None = None) ->
     """Format ``ts`` by a time pattern in the report's tokens.
 
     A literal pattern is compiled into a concatenation of substrings.  A pattern
-    held in a column (one per saved report) is filled in token by token; tokens
-    never overlap, and the weekday goes last so its letters are not read again.
+    held in a column (one per saved report) has its tokens marked from left to
+    right first and is then filled in token by token.
     ``text`` may pass ``timestamp_text(ts)`` when it is already a column.
     """
     text = timestamp_text(ts) if text is None else text
@@ -74,9 +74,9 @@ def time_label(ts: Column, pattern: str | Column, text: Column | None = None) ->
         for part in _tokenize(pattern):
             pieces.append(_token_value(text, ts, part) if part in TIME_TOKENS else F.lit(part))
         return F.concat(*pieces) if pieces else F.lit("")
-    label = pattern
+    label = F.regexp_replace(pattern, "YYYY|HH24|MM|DD|MI|SS|DY", "\x01$0")
     for token in ("YYYY", "HH24", "MM", "DD", "MI", "SS", "DY"):
-        label = F.replace(label, F.lit(token), _token_value(text, ts, token))
+        label = F.replace(label, F.lit(f"\x01{token}"), _token_value(text, ts, token))
     return label
 
 

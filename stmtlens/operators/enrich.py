@@ -3,8 +3,7 @@
 Both side tables grow with the log, so nothing is forced into a broadcast;
 adaptive execution switches to a broadcast only when a side turns out small.
 Execution id 0 means "no location detail" and can hold a tenth of the log; it
-never matches, so those rows are spread over many join partitions by a salt
-instead of landing in one.
+never matches, so those rows bypass the join.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIB = 1048576
-# Join partitions that the rows without location detail are spread over.
-NO_LOCATION_SALT_BUCKETS = 256
 
 NETWORK_KEYS = ("host", "port", "network_message_id", "connection_id")
 
@@ -77,14 +74,8 @@ def location_summary(locations: DataFrame) -> DataFrame:
 def with_locations(statements: DataFrame, summary: DataFrame) -> DataFrame:
     """Add ``location_statistics`` by execution id; id 0 never matches.
 
-    Rows with id 0 get a salt so they spread over many partitions; every other
-    row has salt 0, the only salt on the summary side.
+    Rows with id 0 are not shuffled: they are read beside the others and get NULL.
     """
-    exec_id = F.col("statement_execution_id")
-    salt = F.when(
-        exec_id == 0,
-        F.pmod(F.xxhash64("network_message_id", "connection_id", "start_time"), NO_LOCATION_SALT_BUCKETS) + 1,
-    ).otherwise(F.lit(0).cast("bigint"))
-    left = statements.withColumn("_loc_salt", salt)
-    right = summary.withColumn("_loc_salt", F.lit(0).cast("bigint"))
-    return left.join(right, ["statement_execution_id", "_loc_salt"], "left").drop("_loc_salt")
+    without = F.coalesce(F.col("statement_execution_id") == 0, F.lit(True))
+    joined = statements.where(~without).join(summary, "statement_execution_id", "left")
+    return joined.unionByName(statements.where(without).withColumn("location_statistics", F.lit(None).cast("string")))

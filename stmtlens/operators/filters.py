@@ -8,6 +8,7 @@ the comparable ones into the Parquet scan and folds away the disabled ones
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,23 @@ def _num(value) -> Column:
     return value if isinstance(value, Column) else F.lit(-1 if value is None else value)
 
 
+def _bounded(column: str, limit: Column | float | None, unit: int, least: bool) -> Column:
+    """The whole number in ``column`` is at least, or at most, ``limit`` units.
+
+    The limit is turned into a whole number exactly, from its decimal text, so that
+    rows on the boundary count and a literal limit reaches the scan.
+    """
+    if isinstance(limit, Column):
+        exact = limit.cast("decimal(28,12)") * F.lit(unit)
+        whole = (F.ceil(exact) if least else F.floor(exact)).cast("bigint")
+        return (limit == -1) | (F.col(column) >= whole if least else F.col(column) <= whole)
+    if limit is None or limit == -1:
+        return F.lit(True)
+    exact = Decimal(str(limit)) * unit
+    whole = F.lit(int(exact.to_integral_value(ROUND_CEILING if least else ROUND_FLOOR))).cast("bigint")
+    return F.col(column) >= whole if least else F.col(column) <= whole
+
+
 def host_matches(pattern: Column | str) -> Column:
     """Host LIKE pattern, case-sensitive; NULL hosts never match."""
     return like(F.col("host"), pattern)
@@ -89,15 +107,12 @@ def source_matches(pattern: Column | str) -> Column:
 
 def memory_between(min_gb: Column | float | None, max_gb: Column | float | None) -> Column:
     """Raw memory in GiB within the bounds that are on (no garbage guard)."""
-    memory_gb = F.col("memory_size") / F.lit(GIB)
-    lo, hi = _num(min_gb), _num(max_gb)
-    return ((lo == -1) | (memory_gb >= lo)) & ((hi == -1) | (memory_gb <= hi))
+    return _bounded("memory_size", min_gb, GIB, least=True) & _bounded("memory_size", max_gb, GIB, least=False)
 
 
 def lasted_at_least(min_duration_s: Column | float | None) -> Column:
     """A single execution lasted at least this many seconds."""
-    d = _num(min_duration_s)
-    return (d == -1) | (F.col("duration_microsec") >= d * 1000000)
+    return _bounded("duration_microsec", min_duration_s, 1000000, least=True)
 
 
 def error_text_matches(pattern: Column | str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stmtlens.functions.settings import SettingColumns
+from stmtlens.sources.shared import shared_folder
 from stmtlens.spec import DIMENSION_COLUMNS
 
 # Sort key of each ranking setting, over the exact sums of a grouped report.
@@ -29,10 +30,6 @@ RANK_KEYS = {
 }
 
 
-class CheckpointDirMissing(RuntimeError):
-    """Numbering every row needs the cluster's shared checkpoint folder."""
-
-
 def report_order(s: SettingColumns, tie_columns: Sequence[str] = DIMENSION_COLUMNS) -> list[Column]:
     """Descending by the chosen key (NULL last), ties by the dimensions ascending."""
     ties = [F.col(c).asc_nulls_last() for c in tie_columns]
@@ -66,11 +63,7 @@ def number_rows(
     table of (task, partition key) counts, at most one row per task and key
     boundary, is broadcast back to the rows.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        raise CheckpointDirMissing(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+    shared_folder(df.sparkSession)
     keys = [F.col(c) for c in partition_by]
     # The range partitioning samples its input in a job of its own; keeping
     # the input lets the sample and the sort share one computation.  A frame

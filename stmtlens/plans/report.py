@@ -15,13 +15,8 @@ from stmtlens.operators.aggregate import aggregate_statements, narrow_statements
 from stmtlens.operators.enrich import location_summary, with_locations, with_network_io
 from stmtlens.operators.filters import select_statements
 from stmtlens.operators.format import REPORT_COLUMNS
-from stmtlens.operators.rank import number_rows, report_order, top_rows
-from stmtlens.spec import ReportSpec
-
-# Row limits up to this size use a top-k that keeps N rows per task; larger
-# limits number all groups across the cluster and keep the first N.
-MAX_TOP_ROWS = 100_000
-
+from stmtlens.operators.rank import RANK_KEYS, number_rows, report_order, top_rows
+from stmtlens.spec import DIMENSION_COLUMNS, ReportSpec
 
 def enriched_statements(
     statements: DataFrame,
@@ -34,15 +29,14 @@ def enriched_statements(
     A missing side table acts as an empty one.
     """
     selected = narrow_statements(select_statements(statements, s))
-    if network_io is not None:
-        selected = with_network_io(selected, network_io)
-    else:
-        selected = selected.withColumn("server_duration", F.lit(None).cast("bigint"))
     if locations is not None:
-        selected = with_locations(selected, location_summary(locations))
+        needed = selected.select("statement_execution_id")
+        selected = with_locations(selected, location_summary(locations.join(needed, "statement_execution_id", "left_semi")))
     else:
         selected = selected.withColumn("location_statistics", F.lit(None).cast("string"))
-    return selected
+    if network_io is not None:
+        return with_network_io(selected, network_io)
+    return selected.withColumn("server_duration", F.lit(None).cast("bigint"))
 
 
 def grouped_report(
@@ -65,19 +59,21 @@ def statement_report(
 ) -> DataFrame:
     """The typed report: 23 columns in report order, ranked.
 
-    ``row_num`` is added when the spec has a row limit or asks for it.  Small
-    limits use a bounded top-k; without a limit, or for a very large one,
-    numbering is distributed (see :func:`stmtlens.operators.rank.number_rows`).
+    ``row_num`` is added when the spec has a row limit or asks for it.  A limit
+    alone takes a top-k, which passes that many rows through one task; for limits
+    too large for that, set ``row_num`` as well, and all groups are numbered across
+    the cluster (see :func:`stmtlens.operators.rank.number_rows`).
     """
     s = SettingColumns.from_spec(spec)
     groups = grouped_report(statements, network_io, locations, spec)
     order = report_order(s)
     columns = list(REPORT_COLUMNS)
-    if spec.result_rows is not None and spec.result_rows <= MAX_TOP_ROWS:
-        return top_rows(groups, order, spec.result_rows).select(*columns, "row_num")
-    if spec.result_rows is not None:
-        numbered = number_rows(groups, order)
-        return numbered.where(F.col("row_num") <= spec.result_rows).select(*columns, "row_num")
     if spec.row_num:
-        return number_rows(groups, order).select(*columns, "row_num")
+        # Numbering keeps what it is given, so it is given only what is shown or sorted by.
+        sorted_by = [RANK_KEYS[spec.order_by]] if spec.order_by in RANK_KEYS else []
+        narrow = groups.select(*dict.fromkeys([*columns, *DIMENSION_COLUMNS, *sorted_by]))
+        numbered = number_rows(narrow, order).select(*columns, "row_num")
+        return numbered if spec.result_rows is None else numbered.where(F.col("row_num") <= spec.result_rows)
+    if spec.result_rows is not None:
+        return top_rows(groups, order, spec.result_rows).select(*columns, "row_num")
     return groups.orderBy(*order).select(*columns)

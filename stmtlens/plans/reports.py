@@ -8,6 +8,7 @@ from stmtlens.operators.format import format_report
 from stmtlens.plans.report import statement_report
 from stmtlens.plans.shipped import locations, network_io, shipped_spec, statements
 from stmtlens.sources.sink import write_report
+from stmtlens.sources.tables import read_statements
 
 REPORT_TABLE = "stmtlens_expensive_statement_report"
 
@@ -36,3 +37,10 @@ def report_csv_export(spark: SparkSession, folder: str, table: str = REPORT_TABL
     """Write the formatted report as a CSV table with a header, replacing the last one."""
     report = expensive_statement_report(spark, folder)
     return write_report(report, table)
+
+
+def report_csv_roundtrip(spark: SparkSession, folder: str, table: str = f"{REPORT_TABLE}_all_logs") -> DataFrame:
+    """The shipped report over the server's and the consoles' logs, as read back from its CSV table."""
+    logs = statements(spark, folder).unionByName(read_statements(spark, f"{folder}/console_statements.parquet"))
+    report = statement_report(logs, network_io(spark, folder), locations(spark, folder), shipped_spec())
+    return write_report(format_report(report), table)

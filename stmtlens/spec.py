@@ -77,17 +77,22 @@ SQL_TEXT_UNLIMITED = 9999
 
 # Grammar of the saved settings, as anchored regular expressions that Python's
 # ``re`` and Java's ``java.util.regex`` read the same way.
-LITERAL_TIME_RE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-NOW_RELATIVE_RE = r"^C-[SMHDW][0-9]+$"
-END_ANCHORED_RE = r"^E-[SMHDW][0-9]+$"
-BEGIN_ANCHORED_RE = r"^B\+[SMHDW][0-9]+$"
+LITERAL_TIME_RE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?![\s\S])"
+NOW_RELATIVE_RE = r"^C-[SMHDW][0-9]+(?![\s\S])"
+END_ANCHORED_RE = r"^E-[SMHDW][0-9]+(?![\s\S])"
+BEGIN_ANCHORED_RE = r"^B\+[SMHDW][0-9]+(?![\s\S])"
 AGGREGATE_BY_RE = (
     r"^(NONE|(TIME|HOST|HASH|CONN_ID|OPERATION|APP_USER|DB_USER|SOURCE|ERROR|BINDS)"
-    r"(,(TIME|HOST|HASH|CONN_ID|OPERATION|APP_USER|DB_USER|SOURCE|ERROR|BINDS))*)?$"
+    r"(,(TIME|HOST|HASH|CONN_ID|OPERATION|APP_USER|DB_USER|SOURCE|ERROR|BINDS))*)?(?![\s\S])"
 )
-TIME_SLICE_RE = r"^TS0*[1-9][0-9]*$"
+TIME_SLICE_RE = r"^TS0*[1-9][0-9]*(?![\s\S])"
 # A custom time pattern: every letter belongs to a token; other characters are literal.
-TIME_PATTERN_RE = r"^(YYYY|HH24|MM|DD|MI|SS|DY|[^A-Za-z])*$"
+# Letters are those of any alphabet, which only Java's expressions can name.
+TIME_PATTERN_RE = r"^(YYYY|HH24|MM|DD|MI|SS|DY|[^\p{L}])*(?![\s\S])"
+
+
+# Longer shifts lead beyond what a timestamp of 64 bits in microseconds can hold.
+MAX_SHIFT_SECONDS = 9_000_000_000_000
 
 
 class SpecError(ValueError):
@@ -104,9 +109,15 @@ def parse_literal_time(text: str) -> dt.datetime:
         raise SpecError(f"impossible time {text!r}") from exc
 
 
-def _offset(text: str, prefix_len: int) -> dt.timedelta:
-    unit, count = text[prefix_len], int(text[prefix_len + 1 :])
-    return dt.timedelta(seconds=UNIT_SECONDS[unit] * count)
+def _moved(start: dt.datetime, text: str, sign: int) -> dt.datetime:
+    """``start`` moved by the ``<u><n>`` of a bound; at most to the first or last instant there is."""
+    seconds = UNIT_SECONDS[text[2]] * int(text[3:])
+    if seconds > MAX_SHIFT_SECONDS:
+        raise SpecError(f"no timestamp is as far away as {text!r}")
+    try:
+        return start + sign * dt.timedelta(seconds=seconds)
+    except OverflowError:
+        return dt.datetime.max if sign > 0 else dt.datetime.min
 
 
 def resolve_window(begin_time: str, end_time: str, now: dt.datetime | None) -> tuple[dt.datetime, dt.datetime]:
@@ -127,7 +138,7 @@ def resolve_window(begin_time: str, end_time: str, now: dt.datetime | None) -> t
         if text == "C":
             return needs_now()
         if re.match(NOW_RELATIVE_RE, text):
-            return needs_now() - _offset(text, 2)
+            return _moved(needs_now(), text, -1)
         if text == open_word:
             return parse_literal_time(open_value)
         if re.match(LITERAL_TIME_RE, text):
@@ -139,11 +150,11 @@ def resolve_window(begin_time: str, end_time: str, now: dt.datetime | None) -> t
     if begin is None and re.match(END_ANCHORED_RE, begin_time):
         if not re.match(LITERAL_TIME_RE, end_time):
             raise SpecError("E- needs a literal end_time")
-        begin = parse_literal_time(end_time) - _offset(begin_time, 2)
+        begin = _moved(parse_literal_time(end_time), begin_time, -1)
     if end is None and re.match(BEGIN_ANCHORED_RE, end_time):
         if not re.match(LITERAL_TIME_RE, begin_time):
             raise SpecError("B+ needs a literal begin_time")
-        end = parse_literal_time(begin_time) + _offset(end_time, 2)
+        end = _moved(parse_literal_time(begin_time), end_time, 1)
     if begin is None:
         raise SpecError(f"unknown begin_time {begin_time!r}")
     if end is None:
@@ -163,7 +174,7 @@ def time_pattern(time_aggregate_by: str) -> str | None:
         return TIME_PRESETS[time_aggregate_by]
     if re.match(TIME_SLICE_RE, time_aggregate_by):
         return None
-    if re.match(TIME_PATTERN_RE, time_aggregate_by):
+    if not any(c.isalpha() for c in re.sub("YYYY|HH24|MM|DD|MI|SS|DY", "", time_aggregate_by)):
         return time_aggregate_by
     raise SpecError(f"unknown time_aggregate_by {time_aggregate_by!r}")
 

@@ -61,16 +61,42 @@ def test_distributed_numbering_equals_a_window_row_number(spark):
     assert as_multiset(got.collect()) == as_multiset(want.collect())
 
 
-def test_large_row_limits_number_across_the_cluster(tables, monkeypatch):
-    import stmtlens.plans.report as report
-
+def test_row_limits_cut_alike_by_top_k_and_by_numbering(tables):
     st, net, _ = tables
-    spec = shipped.shipped_spec(aggregate_by="HASH", order_by="DURATION", result_rows=7)
-    small = statement_report(st, net, None, spec).collect()
-    monkeypatch.setattr(report, "MAX_TOP_ROWS", 3)
-    large = statement_report(st, net, None, spec).collect()
-    assert as_multiset(small) == as_multiset(large)
-    assert sorted(r["row_num"] for r in large) == list(range(1, 8))
+    limits = {"aggregate_by": "HASH", "order_by": "DURATION", "result_rows": 7}
+    top = statement_report(st, net, None, shipped.shipped_spec(**limits)).collect()
+    numbered = statement_report(st, net, None, shipped.shipped_spec(**limits, row_num=True)).collect()
+    assert as_multiset(top) == as_multiset(numbered)
+    assert sorted(r["row_num"] for r in numbered) == list(range(1, 8))
+
+
+def test_number_bounds_are_exact_and_reach_the_scan(spark, sf0001):
+    from stmtlens.operators.filters import lasted_at_least, memory_between
+
+    # made-up durations around 2.007 s, which as a double times 10**6 is a little too large
+    rows = spark.createDataFrame([(2006999,), (2007000,)], "duration_microsec long")
+    for limit in (2.007, F.lit(2.007)):
+        assert [r[0] for r in rows.where(lasted_at_least(limit)).collect()] == [2007000]
+    log = spark.read.parquet(f"{sf0001}/statements.parquet")
+    for condition, pushed in (
+        (memory_between(1.5, None), "GreaterThanOrEqual(memory_size,1610612736)"),
+        (memory_between(None, 4), "LessThanOrEqual(memory_size,4294967296)"),
+        (lasted_at_least(2.007), "GreaterThanOrEqual(duration_microsec,2007000)"),
+    ):
+        assert pushed in log.where(condition)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_settings_grammar_takes_no_line_break_or_foreign_letter(spark):
+    from stmtlens.functions.timelabels import time_label
+    from stmtlens.spec import NOW_RELATIVE_RE, TIME_PATTERN_RE, SpecError, time_pattern
+
+    texts = spark.createDataFrame([("C-D2\n", "YYYYä"), ("C-D2", "YYYY-MM")], "a string, b string")
+    assert [tuple(r) for r in texts.select(F.col("a").rlike(NOW_RELATIVE_RE), F.col("b").rlike(TIME_PATTERN_RE)).collect()] == [(False, False), (True, True)]
+    with pytest.raises(SpecError):
+        time_pattern("YYYYä")
+    day = F.lit("2026-02-02 03:04:05").cast("timestamp_ntz")
+    labels = spark.createDataFrame([("DYYYYY",), ("DDYYYY",)], "p string").select(time_label(day, F.col("p"))).collect()
+    assert [r[0] for r in labels] == ["MON2026", "022026"]
 
 
 def test_numbering_puts_null_keys_last_and_breaks_ties(spark):

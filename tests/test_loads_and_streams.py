@@ -97,6 +97,16 @@ def test_csv_report_keeps_padding_and_placeholders(spark, sf0001):
     assert written.where(F.col("executions").startswith(" ")).count() == written.count()
 
 
+def test_csv_report_returns_hard_text_exactly(spark):
+    from stmtlens.sources.sink import write_report
+
+    # made-up texts that a CSV file could confuse
+    hard = [None, "", " ", "\\N", "\\", "\\\\n", "\\\n", "a\nb", "a\r\nb", 'q"q', '"', "a,b", " lead", "trail ", "\\\\N", '\\"']
+    rows = spark.createDataFrame([(i, x, x) for i, x in enumerate(hard)], "row_num long, x string, y string")
+    got = write_report(rows, "t_hard_text").orderBy("row_num").collect()
+    assert [(r["x"], r["y"]) for r in got] == [(x, x) for x in hard]
+
+
 def test_formatted_report_reads_in_rank_order(spark, sf0001):
     from stmtlens.plans.reports import expensive_statement_report
 

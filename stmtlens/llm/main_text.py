@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements beside the article: those that also end a block of text, and those within one.
-BESIDE_BLOCKS = {"aside", "dialog", "footer", "form", "head", "header", "menu", "nav"}
+BESIDE_BLOCKS = {"aside", "dialog", "footer", "form", "head", "header", "menu", "nav", "title"}
 BESIDE_PARTS = {"audio", "button", "canvas", "iframe", "math", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "video"}
 #: Elements that end a block of text, and elements without an end tag.
 BLOCKS = BESIDE_BLOCKS | {

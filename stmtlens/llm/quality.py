@@ -151,4 +151,4 @@ def judged_documents(spark, sf_dir: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their columns unchanged."""
-    return judge(measure(docs), labels).where("kept").select("row.*")
+    return judge(keep(measure(docs)), labels).where("kept").select("row.*")

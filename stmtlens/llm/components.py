@@ -8,6 +8,8 @@ shuffles, and is joined back to the links, where Spark splits a hot node's parti
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """The frame's rows as a table in the shared checkpoint folder, whose size Spark then knows."""
+    path = f"{shared_folder(df.sparkSession)}/{uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _towards_least(links: DataFrame) -> DataFrame:
     """For each node a: links from its neighbours b to the least of a and all its neighbours."""
     least = links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))

@@ -5,7 +5,8 @@ path of element names and classes from the root) it is counted how often each ar
 child elements and each content comes up. The entropy of these counts is the place's
 importance: an article differs from page to page, a menu or a notice comes back. Branches of
 low importance are removed from each page, as are elements whose name or class says that they
-are not the article. What a page marks as its article is kept even if the site repeats it.
+are not the article. What a page marks as its article is kept even if the site repeats it, but
+for parts whose names say share, related or the like.
 
 The counts are aggregated by host and place before anything is joined, so a host with a third
 of all pages is no more work for a task than any other.
@@ -49,7 +50,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # name, place, beside the article
+        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # name, place, beside the article, judged by the site
         self.blocks: list[tuple[list[str], str]] = []
         self.held: dict[str, list[str]] = {}
         self.text: list[str] = []
@@ -61,7 +62,9 @@ class Page(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            places = [] if self._in_article() else [place for _, place, _ in self.open[1:]]
+            places = [place for _, place, _, judged in self.open[1:] if judged]
+            if not self._in_article():
+                places = [place for _, place, *_ in self.open[1:]]
             self.blocks.append((places, text))
             self.held.setdefault(self.open[-1][1], []).append(text)
 
@@ -85,15 +88,18 @@ class Page(HTMLParser):
         given = dict(attrs)
         names = _words(" ".join(given.get(name) or "" for name in ("class", "id", "role")))
         hidden = "hidden" in given or given.get("aria-hidden") == "true"
-        _, place, beside = self.open[-1]
+        _, place, beside, _ = self.open[-1]
         if tag in BLOCKS:
             label = ".".join([tag, *sorted(_words(given.get("class") or ""))])
             self.held.setdefault(place, []).append(label)
             place = f"{place}/{label}" if len(place) < 1000 else place  # deeper elements count to their ancestor
         # A heading within the article may be called a header; the one at the top of the page is not in it.
         other = tag in BESIDE_PARTS or tag in BESIDE_BLOCKS and not (tag == "header" and self._in_article())
-        named = names & (BESIDE_ALWAYS if tag in ("article", "main") else BESIDE) and tag not in ("html", "body")
-        self.open.append((tag, place, beside or other or hidden or bool(named)))
+        # Other names within it may be the article's own, such as entry-header; there they only let the site's other pages decide.
+        within = self._in_article()
+        named = names & (BESIDE_ALWAYS if within or tag in ("article", "main") else BESIDE) and tag not in ("html", "body")
+        judged = within and tag in BLOCKS and bool(names & BESIDE)
+        self.open.append((tag, place, beside or other or hidden or bool(named), judged))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

@@ -126,18 +126,20 @@ def style_tree(pages: DataFrame, least: int = 8) -> DataFrame:
 
     `pages` has host and html. Importance is the entropy of what the place holds on these
     pages, its text or its arrangement of elements, as a share of the greatest possible; it is
-    1 where no two pages agree and 0 where all do.
+    1 where no two pages agree and 0 where all do. Copies of a page count as one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                page = xxhash.xxh3_64_intdigest(html or "") - 2**63
                 for place, held in Page(html or "").held.items():
-                    rows.append((host, place, xxhash.xxh3_64_intdigest("\n".join(held)) - 2**63))
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True) if rows else ((), (), ()), (pa.string(), pa.string(), pa.int64()), strict=True)], ["host", "place", "held"])
+                    rows.append((host, page, place, xxhash.xxh3_64_intdigest("\n".join(held)) - 2**63))
+            types = (pa.string(), pa.int64(), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True) if rows else ((),) * 4, types, strict=True)], ["host", "page", "place", "held"])
 
-    held = pages.select("host", "html").mapInArrow(run, "host string, place string, held long")
+    held = pages.select("host", "html").mapInArrow(run, "host string, page long, place string, held long").distinct()
     counts = held.groupBy("host", "place", "held").agg(F.count("*").alias("n"))
     places = counts.groupBy("host", "place").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("same")).where(F.col("pages") >= least)
     return places.select("host", "place", (1 - F.col("same") / (F.col("pages") * F.log2("pages"))).alias("importance"))

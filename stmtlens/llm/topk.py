@@ -89,12 +89,12 @@ def _above(query: dict, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The k highest inner products of each query: query_id, rank (from 1), vec_id and score.
 
-    Both frames have id (long, unique and not null) and v, an array of whole numbers as
-    double; all arrays have one length. Products must stay under 2 ** 53. Ties go to the smaller id.
+    Both frames have id (long, not null) and v, an array of whole numbers as double; all arrays
+    have one length. Rows with the same id are one vector; if they differ, the least one counts. Products must stay under 2 ** 53. Ties go to the smaller id.
     A query is never its own answer; one with fewer than k others gets them all. Without
     queries or vectors the result is empty.
     """
-    vectors, queries = keep(vectors), keep(queries)
+    vectors, queries = (keep(rows.groupBy("id").agg(F.min("v").alias("v"))) for rows in (vectors, queries))
     size = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     longest = vectors.union(queries).agg(F.max(size)).first()[0] or 0.0
     reach = int(longest**2) + 1  # no product is larger than that of the longest vector with itself

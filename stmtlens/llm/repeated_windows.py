@@ -85,7 +85,7 @@ class Windows:
 
 
 def _places(docs: DataFrame, size: int, columns: list[str], rows: Callable[[Windows, pa.RecordBatch], tuple[np.ndarray, list[np.ndarray]]]) -> DataFrame:
-    """A row for each position that `rows` picks: doc_id, place (in the text) and its hashes."""
+    """A row for each position that `rows` picks: doc_id, key, place (in the text) and its hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,15 +94,15 @@ def _places(docs: DataFrame, size: int, columns: list[str], rows: Callable[[Wind
                 at, values = rows(windows, part)
                 text = np.searchsorted(windows.words.first, at, side="right") - 1
                 place = (at - windows.words.first[text]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(place), *(pa.array(v.view(np.int64)) for v in values)], ["doc_id", "place", *columns])
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(text)) for c in ("doc_id", "key")), pa.array(place), *(pa.array(v.view(np.int64)) for v in values)], ["doc_id", "key", "place", *columns])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {doc_id}, place int, " + ", ".join(f"{c} long" for c in columns))
+    return docs.mapInArrow(run, f"doc_id {doc_id}, key long, place int, " + ", ".join(f"{c} long" for c in columns))
 
 
 def _by_text(places: DataFrame, name: str) -> DataFrame:
     """The places of each text as one array, as long as the text at most."""
-    return places.groupBy(F.col("doc_id").alias(f"{name}_id")).agg(F.collect_list("place").alias(name))
+    return places.groupBy("key").agg(F.collect_list("place").alias(name))
 
 
 def without_repeats(docs: DataFrame, size: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -111,10 +111,12 @@ def without_repeats(docs: DataFrame, size: int = 20, id_column: str = "doc_id",
     A window is `size` consecutive words of a text; earlier means in a document with a smaller
     id, or further to the front of the same one. Windows are judged on the input. Returns
     doc_id, n_words, n_removed and text, the kept words joined by one blank; a null text has
-    no words. Ids should be unique: repeated rows are treated as one document and keep the
-    same words. A null id comes before all others. An empty table gives no rows.
+    no words. Rows with the same id and text are treated as one document and keep the same
+    words; other texts with the same id, or without one, come in the order of their hashes. A
+    null id comes before all others. An empty table gives no rows.
     """
     narrow = docs.select(docs[id_column].alias("doc_id"), docs[text_column].cast("string").alias("text"))
+    narrow = narrow.withColumn("key", F.xxhash64("doc_id", "text"))
 
     def short(windows: Windows, part: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
         at = windows.anchors()
@@ -126,11 +128,11 @@ def without_repeats(docs: DataFrame, size: int = 20, id_column: str = "doc_id",
         return at, [window_hashes(windows.hashes, size)[at], other[at]]
 
     found = _places(narrow.where(F.length("text") >= 2 * size - 1), size, ["hash"], short)
-    single = found.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("place").alias("place")).where("n = 1")
-    marked = narrow.join(_by_text(single, "unique"), F.col("doc_id").eqNullSafe(F.col("unique_id")), "left").drop("unique_id")
+    single = found.groupBy("hash").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("place").alias("place")).where("n = 1")
+    marked = narrow.join(_by_text(single, "unique"), "key", "left")
     repeated = _places(marked, size, ["hash", "other"], full)
-    first = repeated.groupBy("hash", "other").agg(F.min(F.struct("doc_id", "place")).alias("at")).select("at.*")
-    marked = marked.join(_by_text(first, "first"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left").drop("first_id")
+    first = repeated.groupBy("hash", "other").agg(F.min(F.struct("doc_id", "key", "place")).alias("at")).select("at.*")
+    marked = marked.join(_by_text(first, "first"), "key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

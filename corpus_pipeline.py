@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stmtlens.llm.components import store
 from stmtlens.llm.line_dedup import without_repeated_lines
 from stmtlens.llm.packing import pack
 from stmtlens.llm.quality import good_documents
@@ -38,9 +39,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document, the one with the smallest id, of each group of near copies.
+
+    Rows are told apart by a number of their own, as ids may be null or repeated.
+    """
+    rows = store(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    named = rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text")
+    first = near_duplicates(named).where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -104,3 +104,14 @@ def event_time(start_time: Column, shift_seconds: Column | int) -> Column:
             return start_time
         shift_seconds = F.lit(shift_seconds)
     return F.timestamp_add("SECOND", -shift_seconds.cast("bigint"), start_time)
+
+
+def micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less time, whatever the session's time zone."""
+    minutes = (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
+def from_micros(number: Column) -> Column:
+    """The zone-less time that is so many microseconds after 1970-01-01 00:00:00."""
+    return F.timestamp_add("MICROSECOND", number, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -3,7 +3,7 @@
 Both side tables grow with the log, so nothing is forced into a broadcast;
 adaptive execution switches to a broadcast only when a side turns out small.
 Execution id 0 means "no location detail" and can hold a tenth of the log; it
-never matches, so those rows bypass the join.
+never matches, so in the join those rows get keys of their own, which spread them.
 """
 
 from __future__ import annotations
@@ -74,8 +74,14 @@ def location_summary(locations: DataFrame) -> DataFrame:
 def with_locations(statements: DataFrame, summary: DataFrame) -> DataFrame:
     """Add ``location_statistics`` by execution id; id 0 never matches.
 
-    Rows with id 0 are not shuffled: they are read beside the others and get NULL.
+    The log is read once. Rows with id 0 join on a number made from their other
+    ids, so they are dealt over all tasks; the id itself keeps them from matching.
+    Where the location history is large and the selected statements are few, Spark
+    filters the history with a Bloom filter of their keys before it is shuffled.
     """
-    without = F.coalesce(F.col("statement_execution_id") == 0, F.lit(True))
-    joined = statements.where(~without).join(summary, "statement_execution_id", "left")
-    return joined.unionByName(statements.where(without).withColumn("location_statistics", F.lit(None).cast("string")))
+    of = F.col("statement_execution_id")
+    spread = F.xxhash64("network_message_id", "connection_id", "start_time")
+    keyed = statements.withColumn("_location_key", F.when(of != 0, of).otherwise(spread))
+    side = summary.select(F.col("statement_execution_id").alias("_location_id"), "location_statistics")
+    matches = (F.col("_location_key") == F.col("_location_id")) & (of != 0)
+    return keyed.join(side, matches, "left").drop("_location_key", "_location_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stmtlens.functions.settings import SettingColumns
 from stmtlens.functions.text import PatternColumns, like, sql_prefix
+from stmtlens.functions.timelabels import micros
 from stmtlens.spec import TOTAL_OPERATIONS, ReportSpec, last_days_window
 
 GIB = 1073741824
@@ -26,9 +27,24 @@ def _instant(value: dt.datetime | Column) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def in_window(df: DataFrame, begin: dt.datetime | Column, end: dt.datetime | Column, column: str = "start_time") -> DataFrame:
-    """Rows whose ``column`` lies in ``[begin, end]``, both ends inclusive."""
-    return df.where(F.col(column).between(_instant(begin), _instant(end)))
+def started_between(df: DataFrame, begin: dt.datetime | Column, end: dt.datetime | Column) -> Column:
+    """Whether a statement started in ``[begin, end]``, both ends inclusive.
+
+    On a loaded log the window is also put on its date and its microseconds, so
+    that whole partitions and row groups are skipped.
+    """
+    low, high = _instant(begin), _instant(end)
+    condition = F.col("start_time").between(low, high)
+    if "start_micros" in df.columns:
+        condition = F.col("start_micros").between(micros(low), micros(high)) & condition
+    if "start_date" in df.columns:
+        condition = F.col("start_date").between(F.to_date(low), F.to_date(high)) & condition
+    return condition
+
+
+def in_window(df: DataFrame, begin: dt.datetime | Column, end: dt.datetime | Column) -> DataFrame:
+    """Statements that started in ``[begin, end]``, both ends inclusive."""
+    return df.where(started_between(df, begin, end))
 
 
 def last_days(df: DataFrame, now: dt.datetime, days: int = 2) -> DataFrame:
@@ -170,31 +186,14 @@ def attribute_filter(s: SettingColumns, prefix: Column | None = None) -> Column:
     )
 
 
-def window_filter(s: SettingColumns) -> Column:
-    """The report window on server time: the bounds move, not the column."""
-    lo = F.timestamp_add("SECOND", s.shift, s.begin)
-    hi = F.timestamp_add("SECOND", s.shift, s.end)
-    return F.col("start_time").between(lo, hi)
-
-
-def date_partition_filter(s: SettingColumns) -> Column:
-    """The window on ``start_date``, for logs partitioned by date (as loaded)."""
-    lo = F.to_date(F.timestamp_add("SECOND", s.shift, s.begin))
-    hi = F.to_date(F.timestamp_add("SECOND", s.shift, s.end))
-    return F.col("start_date").between(lo, hi)
-
-
 def select_statements(statements: DataFrame, spec: ReportSpec | SettingColumns) -> DataFrame:
     """The statements a report looks at: its window plus every attribute filter.
 
-    A log that carries ``start_date`` (the loaded, date-partitioned table) also
-    gets the window on that column, so whole date partitions are skipped.
+    The window is on server time: its bounds move by the UTC shift, not the column.
     """
     s = SettingColumns.from_spec(spec) if isinstance(spec, ReportSpec) else spec
-    condition = window_filter(s) & attribute_filter(s)
-    if "start_date" in statements.columns:
-        condition = date_partition_filter(s) & condition
-    return statements.where(condition)
+    begin, end = (F.timestamp_add("SECOND", s.shift, bound) for bound in (s.begin, s.end))
+    return statements.where(started_between(statements, begin, end) & attribute_filter(s))
 
 
 def filter_statements(statements: DataFrame, spec: ReportSpec) -> DataFrame:

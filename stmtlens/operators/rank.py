@@ -37,10 +37,11 @@ def report_order(s: SettingColumns, tie_columns: Sequence[str] = DIMENSION_COLUM
         key = F.col("start_time") if s.order_by == "TIME" else F.col(RANK_KEYS[s.order_by])
         return [key.desc_nulls_last(), *ties]
     by_label = F.when(s.order_by == "TIME", F.col("start_time"))
-    by_value = F.lit(None).cast("double")
+    exact, average = F.lit(None).cast("decimal(38,0)"), F.when(s.order_by == "LENGTH", F.col(RANK_KEYS["LENGTH"]))
     for name, column in RANK_KEYS.items():
-        by_value = F.when(s.order_by == name, F.col(column).cast("double")).otherwise(by_value)
-    return [by_label.desc_nulls_last(), by_value.desc_nulls_last(), *ties]
+        if name != "LENGTH":
+            exact = F.when(s.order_by == name, F.col(column).cast("decimal(38,0)")).otherwise(exact)
+    return [by_label.desc_nulls_last(), exact.desc_nulls_last(), average.desc_nulls_last(), *ties]
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], n: int, name: str = "row_num") -> DataFrame:

@@ -13,7 +13,7 @@ LOCATIONS_TABLE = "stmtlens_locations"
 
 def statement_log_load(spark: SparkSession, folder: str, table: str = STATEMENT_LOG_TABLE) -> DataFrame:
     """The raw statement log as a typed table partitioned by ``start_date``."""
-    return load_statement_log(spark, f"{folder}/statements.parquet", table)
+    return load_statement_log(spark, f"{folder}/statements.parquet", table).drop("start_micros")
 
 
 def network_io_load(spark: SparkSession, folder: str, table: str = NETWORK_IO_TABLE) -> DataFrame:

@@ -21,11 +21,12 @@ from stmtlens.plans.shipped import (
     shipped_spec,
     statements,
 )
-from stmtlens.spec import ReportSpec, resolve_window
+from stmtlens.sources.tables import STATEMENTS_SCHEMA
+from stmtlens.spec import ReportSpec, last_days_window, resolve_window
 
 
 def _keep(spark: SparkSession, folder: str, condition) -> DataFrame:
-    return statements(spark, folder).where(condition)
+    return statements(spark, folder).where(condition).select(*STATEMENTS_SCHEMA.fieldNames())
 
 
 def filter_host_hash(spark: SparkSession, folder: str, host: str = "dbn-a%", statement_hash: str = "0%") -> DataFrame:
@@ -120,12 +121,12 @@ FILTER_SQL_TEXT_SQL = (
 
 
 def _window(spark: SparkSession, folder: str, begin: dt.datetime, end: dt.datetime) -> DataFrame:
-    return flt.in_window(statements(spark, folder), begin, end)
+    return flt.in_window(statements(spark, folder), begin, end).select(*STATEMENTS_SCHEMA.fieldNames())
 
 
 def window_last_days(spark: SparkSession, folder: str, now: dt.datetime = SHIPPED_NOW, days: int = 2) -> DataFrame:
     """Midnight ``days`` days before ``now`` up to midnight of ``now``'s day."""
-    return flt.last_days(statements(spark, folder), now, days)
+    return _window(spark, folder, *last_days_window(now, days))
 
 
 WINDOW_LAST_DAYS_SQL = f"SELECT {STATEMENT_COLUMNS_SQL} FROM statements WHERE start_time BETWEEN TIMESTAMP '2026-02-14 00:00:00' AND TIMESTAMP '2026-02-16 00:00:00'"
@@ -162,14 +163,9 @@ def window_anchored(spark: SparkSession, folder: str) -> DataFrame:
     begin; a row inside both appears once."""
     b1, e1 = resolve_window("E-D1", "2026/02/15 00:00:00", None)
     b2, e2 = resolve_window("2026/02/20 12:00:00", "B+M90", None)
-    t = F.col("start_time")
-    return statements(spark, folder).where(
-        t.between(_instant(b1), _instant(e1)) | t.between(_instant(b2), _instant(e2))
-    )
-
-
-def _instant(value: dt.datetime):
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    log = statements(spark, folder)
+    either = flt.started_between(log, b1, e1) | flt.started_between(log, b2, e2)
+    return log.where(either).select(*STATEMENTS_SCHEMA.fieldNames())
 
 
 WINDOW_ANCHORED_SQL = (
@@ -191,7 +187,7 @@ def window_utc(spark: SparkSession, folder: str, utc_offset_seconds: int = 3600)
     )
     begin, end = spec.window()
     shift = dt.timedelta(seconds=spec.utc_shift_seconds)
-    kept = flt.in_window(statements(spark, folder), begin + shift, end + shift)
+    kept = _window(spark, folder, begin + shift, end + shift)
     return kept.withColumn("event_time", event_time(F.col("start_time"), spec.utc_shift_seconds))
 
 
@@ -203,7 +199,7 @@ WINDOW_UTC_SQL = (
 
 def statement_selection_default(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the shipped report looks at: its window and all default filters."""
-    return select_statements(statements(spark, folder), shipped_spec())
+    return select_statements(statements(spark, folder), shipped_spec()).select(*STATEMENTS_SCHEMA.fieldNames())
 
 
 STATEMENT_SELECTION_DEFAULT_SQL = f"SELECT {STATEMENT_COLUMNS_SQL} FROM ({SHIPPED_SELECTION_SQL})"

@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stmtlens.functions.timelabels import micros
 from stmtlens.sources.tables import (
     LOCATIONS_SCHEMA,
     NETWORK_IO_SCHEMA,
@@ -31,6 +32,11 @@ def with_start_date(statements: DataFrame) -> DataFrame:
     return statements.withColumn("start_date", F.to_date(F.col("start_time")))
 
 
+def with_skipping_columns(statements: DataFrame) -> DataFrame:
+    """Add ``start_date`` and ``start_micros``, by which time windows skip partitions and row groups."""
+    return with_start_date(statements).withColumn("start_micros", micros(F.col("start_time")))
+
+
 def save_table(
     df: DataFrame,
     table: str,
@@ -59,12 +65,13 @@ def load_statement_log(spark: SparkSession, source: str, table: str, fmt: str =
 
     Every input row is kept (a repeated row is a second execution), late and
     out-of-order rows included, with text byte for byte.  No shuffle: each task
-    writes its own input split, sorted locally by date, and the log arrives
-    roughly in time order, so a task touches few date partitions.  A day with
-    a third of all rows is still spread over many tasks.
+    writes its own input split, sorted locally by time, and the log arrives
+    roughly in time order, so a task touches few date partitions and each row
+    group of a file covers a short time.  A day with a third of all rows is
+    still spread over many tasks.
     """
     raw = spark.read.format(fmt).load(source)
-    typed = with_start_date(conform(raw, STATEMENTS_SCHEMA))
+    typed = with_skipping_columns(conform(raw, STATEMENTS_SCHEMA)).sortWithinPartitions("start_date", "start_micros")
     return _save(typed, table, ["start_date"])
 
 

@@ -36,6 +36,11 @@ STATEMENTS_SCHEMA = T.StructType(
     ]
 )
 
+# What a loaded log holds besides, for windows to skip data by: the date names the
+# partition, and the microseconds since 1970 have statistics in each row group,
+# which Spark doesn't use for zone-less timestamps.
+SKIPPING_COLUMNS = ("start_date", "start_micros")
+
 NETWORK_IO_SCHEMA = T.StructType(
     [
         T.StructField("host", T.StringType()),
@@ -150,8 +155,14 @@ def _load(spark: SparkSession, source, fmt: str) -> DataFrame:
 
 
 def read_statements(spark: SparkSession, source, fmt: str = "parquet") -> DataFrame:
-    """The statement log (one row per logged execution) with its 20 columns."""
-    return conform(_load(spark, source, fmt), STATEMENTS_SCHEMA)
+    """The statement log (one row per logged execution) with its 20 columns.
+
+    A loaded log keeps the columns that let time windows skip data.
+    """
+    raw = _load(spark, source, fmt)
+    typed = conform(raw, STATEMENTS_SCHEMA)
+    kept = [c for c in SKIPPING_COLUMNS if c in raw.columns]
+    return conform(raw, T.StructType([*typed.schema.fields, *(raw.schema[c] for c in kept)])) if kept else typed
 
 
 def read_network_io(spark: SparkSession, source, fmt: str = "parquet") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from helpers import as_multiset
 from stmtlens.plans import shipped
 from stmtlens.plans.groupings import by_hash
 from stmtlens.plans.rankings import top_by_duration
@@ -46,3 +47,25 @@ def test_unused_side_table_is_not_joined(spark, sf001):
     st, net, loc = shipped.statements(spark, sf001), shipped.network_io(spark, sf001), shipped.locations(spark, sf001)
     df = grouped_report(st, net, loc, shipped.shipped_spec(aggregate_by="HASH")).select("statement_hash", "executions")
     assert "locations" not in plan_text(df)
+
+
+def test_report_reads_the_log_once(spark, sf001):
+    st, net, loc = shipped.statements(spark, sf001), shipped.network_io(spark, sf001), shipped.locations(spark, sf001)
+    text = plan_text(grouped_report(st, net, loc, shipped.shipped_spec()))
+    assert len([line for line in text.splitlines() if line.startswith("ReadSchema") and "statement_string" in line]) == 1
+    assert text.count("\nLocation: InMemoryFileIndex") == 3
+
+
+def test_windows_skip_partitions_and_row_groups_of_a_loaded_log(spark, sf001, scratch):
+    from stmtlens.plans import selections
+    from stmtlens.sources.loads import load_statement_log
+
+    folder = f"{scratch}/loaded-log"
+    load_statement_log(spark, f"{sf001}/statements.parquet", "t_log_with_skipping").write.partitionBy("start_date").parquet(f"{folder}/statements.parquet")
+    for name in ("last_days", "absolute", "open_bounds", "now_relative", "anchored", "utc"):
+        query = getattr(selections, f"window_{name}")
+        text = plan_text(query(spark, folder))
+        partitions = next(line for line in text.splitlines() if line.startswith("PartitionFilters"))
+        pushed = next(line for line in text.splitlines() if line.startswith("PushedFilters"))
+        assert "start_date" in partitions and "start_micros" in pushed, name
+        assert as_multiset(query(spark, folder).collect()) == as_multiset(query(spark, sf001).collect())

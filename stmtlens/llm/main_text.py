@@ -37,6 +37,10 @@ BESIDE = BESIDE_ALWAYS | {
     "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "subscribe", "toolbar", "widget",
 }
+#: Of these, the words that also hold within an article; a header or a share of something may be its own.
+BESIDE_WITHIN = BESIDE - {"footer", "header", "promo", "related", "search", "share", "sharing", "social", "sponsor", "widget"}
+#: What a name such as has-header begins with, and what one such as comment-list ends with.
+ABOUT, PARTS = {"has", "hide", "no", "show", "with", "without"}, {"area", "bar", "box", "buttons", "form", "links", "list", "posts", "section"}
 #: Elements that a start tag ends if they are open, up to the nearest of the second set.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
@@ -45,12 +49,23 @@ def _words(value: str) -> set[str]:
     return set("".join(c if c.isalnum() else " " for c in value.lower()).split())
 
 
+def _named(value: str) -> set[str]:
+    """What the names of a class, id or role call an element: a sidebar, but not a wrapper or neighbour of one."""
+    found = set()
+    for name in value.lower().split():
+        words = "".join(c if c.isalnum() else " " for c in name).split()
+        if words and words[0] not in ABOUT:
+            found.add(words[0] if len(words) == 2 and words[1] in PARTS else words[-1])
+    return found
+
+
 class Page(HTMLParser):
     """Blocks of a page's text with the places they lie in, and what each place holds."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # name, place, beside the article, judged by the site
+        # Name, place, beside the article (1 if only by its name, 2 if for sure), judged by the site.
+        self.open: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
         self.blocks: list[tuple[list[str], str]] = []
         self.held: dict[str, list[str]] = {}
         self.text: list[str] = []
@@ -86,7 +101,7 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         given = dict(attrs)
-        names = _words(" ".join(given.get(name) or "" for name in ("class", "id", "role")))
+        names = _named(" ".join(given.get(name) or "" for name in ("class", "id", "role")))
         hidden = "hidden" in given or given.get("aria-hidden") == "true"
         _, place, beside, _ = self.open[-1]
         if tag in BLOCKS:
@@ -95,14 +110,19 @@ class Page(HTMLParser):
             place = f"{place}/{label}" if len(place) < 1000 else place  # deeper elements count to their ancestor
         # A heading within the article may be called a header; the one at the top of the page is not in it.
         other = tag in BESIDE_PARTS or tag in BESIDE_BLOCKS and not (tag == "header" and self._in_article())
-        # Other names within it may be the article's own, such as entry-header; there they only let the site's other pages decide.
+        # Some names within it may be the article's own, such as entry-header; there they only let the site's other pages decide.
         within = self._in_article()
-        named = names & (BESIDE_ALWAYS if within or tag in ("article", "main") else BESIDE) and tag not in ("html", "body")
+        article = tag in ("article", "main")
+        sure = other or hidden or bool(names & BESIDE_ALWAYS) and tag not in ("html", "body")
+        named = not article and tag not in ("html", "body") and bool(names & (BESIDE_WITHIN if within else BESIDE))
         judged = within and tag in BLOCKS and bool(names & BESIDE)
-        self.open.append((tag, place, beside or other or hidden or bool(named), judged))
+        # An article counts whatever the name of what it lies in.
+        self.open.append((tag, place, 2 if sure or beside == 2 else int(named or beside == 1 and not article), judged))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if any(name in ("svg", "math") for name, *_ in self.open):  # only there does a closing slash close
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):

@@ -204,7 +204,7 @@ def encode_sampled(docs: DataFrame, model: str | None = None, seed: int = 0, sha
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text", 2 << 20):
                 keys = part.column("key").to_numpy().view(np.uint64)
                 ids, size = sampler(path, sharpness).encode(part.column("text").fill_null("").to_pylist(), keys)
                 offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)

@@ -158,9 +158,10 @@ def near_links(bits: DataFrame, distance: int) -> DataFrame:
     tasks = max(int(bits.sparkSession.conf.get("spark.sql.shuffle.partitions")), distinct.count() * len(sizes) // TASK + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        rows = [batch for batch in batches if len(batch)]
+        if not rows:
             return
+        table = pa.Table.from_batches(rows)
         value, trie, node = (table.column(c).to_numpy() for c in ("bits", "trie", "node"))
         for i in range(len(sizes)):
             of = trie == i

@@ -109,7 +109,8 @@ def settings_problem(prefix: str = "") -> Column:
     Checked case-sensitively and without trimming: timezone, order_by,
     aggregate_by, time_aggregate_by, begin_time, end_time, and that an ``E-`` or
     ``B+`` bound is anchored on a literal time.  The bounds are checked without
-    a clock, so ``C`` forms are accepted as such.  The rows need the columns
+    a clock, so ``C`` forms are accepted as such, and shifts of any length: one that
+    leaves the calendar has no window (see :func:`resolve_bounds`).  The rows need the columns
     of :func:`with_literal_times`.
     """
     names = ("timezone", "order_by", "aggregate_by", "time_aggregate_by", "begin_time", "end_time")
@@ -120,14 +121,14 @@ def settings_problem(prefix: str = "") -> Column:
         | c["begin_time"].rlike(NOW_RELATIVE_RE)
         | (c["begin_time"] == "MIN")
         | begin_literal.isNotNull()
-        | (c["begin_time"].rlike(END_ANCHORED_RE) & _shift_seconds(c["begin_time"], 2).isNotNull())
+        | c["begin_time"].rlike(END_ANCHORED_RE)
     )
     end_form = (
         (c["end_time"] == "C")
         | c["end_time"].rlike(NOW_RELATIVE_RE)
         | (c["end_time"] == "MAX")
         | end_literal.isNotNull()
-        | (c["end_time"].rlike(BEGIN_ANCHORED_RE) & _shift_seconds(c["end_time"], 2).isNotNull())
+        | c["end_time"].rlike(BEGIN_ANCHORED_RE)
     )
     anchored_ok = ~(c["begin_time"].rlike(END_ANCHORED_RE) & end_literal.isNull()) & ~(
         c["end_time"].rlike(BEGIN_ANCHORED_RE) & begin_literal.isNull()

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from stmtlens.functions.decimals import cut2
 from stmtlens.functions.shapes import statement_shape
 from stmtlens.operators.filters import operation_filter
+from stmtlens.operators.jobs import connection_jobs
 from stmtlens.operators.percentiles import exact_percentiles
 from stmtlens.operators.running import peak_running
-from stmtlens.plans.shipped import TOTAL_OPERATIONS_SQL, statements
+from stmtlens.plans.shipped import TOTAL_OPERATIONS_SQL, cut2_sql, statements
 from stmtlens.sources.tables import read_statements
 
 
@@ -70,3 +71,27 @@ def statement_shape_cost(spark: SparkSession, folder: str) -> DataFrame:
     by_hash = shaped.groupBy("shape", "statement_hash").agg(F.sum("executions").alias("executions"), F.sum("duration").alias("duration"))
     found = by_hash.groupBy("shape").agg(F.count("statement_hash").alias("hashes"), F.sum("executions").alias("executions"), F.sum("duration").cast("decimal(38,0)").alias("duration"))
     return found.select("shape", "hashes", "executions", cut2(F.col("duration"), 1000).alias("elapsed_ms"))
+
+
+def connection_job_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What each connection ran in one go, from when to when and at what cost."""
+    return connection_jobs(statements(spark, folder).where(operation_filter("TOTAL")))
+
+
+CONNECTION_JOB_RUNS_SQL = f"""
+WITH runs AS (
+  SELECT *, start_time + to_microseconds(greatest(duration_microsec, 0)) AS end_time
+  FROM statements WHERE {TOTAL_OPERATIONS_SQL} AND connection_id IS NOT NULL
+), pauses AS (
+  SELECT *, max(end_time) OVER (PARTITION BY connection_id ORDER BY start_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM runs
+), jobs AS (
+  SELECT *, sum(CASE WHEN latest IS NULL OR start_time > latest + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+    OVER (PARTITION BY connection_id ORDER BY start_time ROWS UNBOUNDED PRECEDING) AS job FROM pauses
+), hashes AS (
+  SELECT connection_id, job, statement_hash, row_number() OVER (PARTITION BY connection_id, job ORDER BY sum(duration_microsec) DESC, statement_hash) AS place
+  FROM jobs WHERE statement_hash IS NOT NULL GROUP BY connection_id, job, statement_hash
+)
+SELECT connection_id, min(start_time) AS job_start, max(end_time) AS job_end, count(*) AS executions,
+       count(*) FILTER (WHERE error_code <> 0) AS failed, {cut2_sql("sum(duration_microsec)", "1000")} AS elapsed_ms, any_value(h.statement_hash) AS top_hash
+FROM jobs LEFT JOIN (SELECT * FROM hashes WHERE place = 1) h USING (connection_id, job) GROUP BY connection_id, job
+"""

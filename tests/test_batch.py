@@ -82,3 +82,10 @@ def test_text_ids_are_unique_and_keep_nulls(spark):
     got = [(r["t"], r["_id"]) for r in rows.collect()]
     assert all((t is None and i is None) or table[t] == i for t, i in got)
     assert len(got) == 5
+
+
+def test_report_rows_of_each_saved_setting_set(spark, sf0001):
+    found = {r["spec_name"]: r["report_rows"] for r in batch.spec_report_rows(spark, sf0001).collect()}
+    shown = statement_report(shipped.statements(spark, sf0001), shipped.network_io(spark, sf0001), None, shipped.shipped_spec())
+    assert found["default"] == shown.count() > 0
+    assert found["spec_32"] is None  # invalid settings have no report

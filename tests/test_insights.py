@@ -114,3 +114,18 @@ def test_history_takes_each_execution_once(spark):
         merge_export(log.limit(0), table)
         orders.append(as_multiset(read_history(spark, table).collect()))
     assert orders[0] == orders[1] == as_multiset(log.distinct().collect())
+
+
+def test_jobs_go_on_until_a_long_pause(spark):
+    from stmtlens.operators.jobs import connection_jobs
+
+    minute = 60_000_000
+    runs = [(1, 0, 100, "a"), (1, 10, 1, "b"), (1, 130, 1, "b"), (1, 162, 1, "c"), (1, 162, 1, None), (2, 5, -3, "z"), (2, 35, 1, "y"), (2, 66.001, 0, None), (None, 0, 1, "a")]
+    rows = [dict(connection_id=c, start_time=after(at), duration_microsec=lasts * minute, statement_hash=h, error_code=None if h == "b" else int(h == "c")) for c, at, lasts, h in runs]
+    found = sorted(tuple(r)[:5] + (r["top_hash"],) for r in connection_jobs(statements_df(spark, rows)).collect())
+    assert found == [
+        (1, after(0), after(131), 3, 0, "a"),
+        (1, after(162), after(163), 2, 1, "c"),
+        (2, after(5), after(36), 2, 0, "y"),
+        (2, after(66.001), after(66.001), 1, 0, None),
+    ]

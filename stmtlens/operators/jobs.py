@@ -41,7 +41,8 @@ def connection_jobs(statements: DataFrame, pause_minutes: int = 30) -> DataFrame
     marked = rows.join(ends, keys).withColumn("begins", F.when(begins, F.col("start")))
 
     starts = marked.groupBy(*keys).agg(F.max("begins").alias("begins")).select(*keys, F.max("begins").over(hours_before).alias("job_before"))
-    so_far = F.max("begins").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
+    # Of statements that start together, one begins the job; the range takes in all of them.
+    so_far = F.max("begins").over(in_hour.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     placed = marked.join(starts, keys).withColumn("job", F.coalesce(so_far, "job_before"))
 
     duration = F.sum(F.col("duration_microsec").cast("decimal(38,0)")).alias("duration")

@@ -18,9 +18,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stmtlens.llm.components import store
 from stmtlens.llm.words import Words, find_words, mix, slices
 
 _TOP = np.uint64(2**64 - 1)
@@ -85,7 +86,7 @@ class Windows:
 
 
 def _places(docs: DataFrame, size: int, columns: list[str], rows: Callable[[Windows, pa.RecordBatch], tuple[np.ndarray, list[np.ndarray]]]) -> DataFrame:
-    """A row for each position that `rows` picks: doc_id, key, place (in the text) and its hashes."""
+    """A row for each position that `rows` picks: doc_id, key, other_text, place (in the text) and its hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,10 +95,30 @@ def _places(docs: DataFrame, size: int, columns: list[str], rows: Callable[[Wind
                 at, values = rows(windows, part)
                 text = np.searchsorted(windows.words.first, at, side="right") - 1
                 place = (at - windows.words.first[text]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(text)) for c in ("doc_id", "key")), pa.array(place), *(pa.array(v.view(np.int64)) for v in values)], ["doc_id", "key", "place", *columns])
+                origin = [part.column(c).take(pa.array(text)) for c in ("doc_id", "key", "other_text")]
+                yield pa.RecordBatch.from_arrays([*origin, pa.array(place), *(pa.array(v.view(np.int64)) for v in values)], ["doc_id", "key", "other_text", "place", *columns])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {doc_id}, key long, place int, " + ", ".join(f"{c} long" for c in columns))
+    return docs.mapInArrow(run, f"doc_id {doc_id}, key long, other_text long, place int, " + ", ".join(f"{c} long" for c in columns))
+
+
+def _key() -> Column:
+    """What names a text: the hash of its id, or other_text where the id alone doesn't tell."""
+    return F.when(F.col("other_text") == 0, F.xxhash64("doc_id")).otherwise(F.col("other_text"))
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """The texts with `other_text` and `key`.
+
+    other_text is 0 but where the id is null or other texts have it too; there it is a hash of id
+    and text. So windows, of which there are many, carry no hash of their text as a rule.
+    """
+    hashed = F.xxhash64("doc_id", "text")
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(hashed).alias("low"), F.max(hashed).alias("high"))
+    several = store(ids.where("low < high").select("doc_id", F.lit(True).alias("several")))
+    marked = docs.join(several, "doc_id", "left")
+    marked = marked.select("doc_id", "text", F.when(F.col("doc_id").isNull() | F.col("several"), hashed).otherwise(0).alias("other_text"))
+    return marked.withColumn("key", _key())
 
 
 def _by_text(places: DataFrame, name: str) -> DataFrame:
@@ -115,8 +136,7 @@ def without_repeats(docs: DataFrame, size: int = 20, id_column: str = "doc_id",
     words; other texts with the same id, or without one, come in the order of their hashes. A
     null id comes before all others. An empty table gives no rows.
     """
-    narrow = docs.select(docs[id_column].alias("doc_id"), docs[text_column].cast("string").alias("text"))
-    narrow = narrow.withColumn("key", F.xxhash64("doc_id", "text"))
+    narrow = _named(docs.select(docs[id_column].alias("doc_id"), docs[text_column].cast("string").alias("text")))
 
     def short(windows: Windows, part: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
         at = windows.anchors()
@@ -124,14 +144,14 @@ def without_repeats(docs: DataFrame, size: int = 20, id_column: str = "doc_id",
 
     def full(windows: Windows, part: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
         at = np.flatnonzero(windows.candidates(part.column("unique")))
-        other = window_hashes(windows.words.hashes(1), size)
+        other = window_hashes(windows.words.hashes(1), size) >> np.uint64(32)  # 96 bits tell windows apart
         return at, [window_hashes(windows.hashes, size)[at], other[at]]
 
     found = _places(narrow.where(F.length("text") >= 2 * size - 1), size, ["hash"], short)
     single = found.groupBy("hash").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("place").alias("place")).where("n = 1")
     marked = narrow.join(_by_text(single, "unique"), "key", "left")
     repeated = _places(marked, size, ["hash", "other"], full)
-    first = repeated.groupBy("hash", "other").agg(F.min(F.struct("doc_id", "key", "place")).alias("at")).select("at.*")
+    first = repeated.groupBy("hash", "other").agg(F.min(F.struct("doc_id", "other_text", "place")).alias("at")).select("at.*").withColumn("key", _key())
     marked = marked.join(_by_text(first, "first"), "key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

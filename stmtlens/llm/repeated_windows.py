@@ -122,8 +122,11 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def _by_text(places: DataFrame, name: str) -> DataFrame:
-    """The places of each text as one array, as long as the text at most."""
-    return places.groupBy("key").agg(F.collect_list("place").alias(name))
+    """The places of each text as one array, as long as the text at most.
+
+    A text's places come from everywhere, so they move as they are and not as arrays of one.
+    """
+    return places.select("key", "place").repartition("key").groupBy("key").agg(F.collect_list("place").alias(name))
 
 
 def without_repeats(docs: DataFrame, size: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

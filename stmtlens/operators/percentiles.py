@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bin(value: Column) -> Column:
+def value_range(value: Column) -> Column:
     """A number that grows with the value and takes some thousand values at most.
 
     Each is about 1% wide.
@@ -24,7 +24,7 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Sequence[
     values. The ranges tell in which of them each percentile lies, and only those are sorted:
     a key with a tenth of all rows is spread by its values.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("n")).withColumn("bin", _bin(F.col("value")))
+    counts = rows.where(F.col(value).isNotNull()).groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("n")).withColumn("bin", value_range(F.col("value")))
     ranges = counts.groupBy(key, "bin").agg(F.sum("n").alias("n"), F.max("value").alias("high"))
     in_order = Window.partitionBy(key).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(key)

@@ -9,8 +9,10 @@ from stmtlens.functions.decimals import cut2
 from stmtlens.functions.shapes import statement_shape
 from stmtlens.operators.filters import operation_filter
 from stmtlens.operators.jobs import connection_jobs
+from stmtlens.operators.lock_waits import lock_suspects
 from stmtlens.operators.percentiles import exact_percentiles
 from stmtlens.operators.running import peak_running
+from stmtlens.operators.slowdowns import duration_changes
 from stmtlens.plans.shipped import TOTAL_OPERATIONS_SQL, cut2_sql, statements
 from stmtlens.sources.tables import read_statements
 
@@ -95,3 +97,50 @@ SELECT connection_id, min(start_time) AS job_start, max(end_time) AS job_end, co
        count(*) FILTER (WHERE error_code <> 0) AS failed, {cut2_sql("sum(duration_microsec)", "1000")} AS elapsed_ms, any_value(h.statement_hash) AS top_hash
 FROM jobs LEFT JOIN (SELECT * FROM hashes WHERE place = 1) h USING (connection_id, job) GROUP BY connection_id, job
 """
+
+
+def lock_wait_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """Which statements ran while others waited for locks, and how long those waited."""
+    found = lock_suspects(statements(spark, folder).where(operation_filter("TOTAL")))
+    return found.select("waiting_hash", "suspect_hash", "waits", cut2(F.col("lock_wait_microsec"), 1000).alias("lock_wait_ms"))
+
+
+LOCK_WAIT_SUSPECTS_SQL = f"""
+WITH runs AS (
+  SELECT *, row_number() OVER () AS run, start_time + to_microseconds(duration_microsec) AS end_time FROM statements
+  WHERE {TOTAL_OPERATIONS_SQL} AND duration_microsec > 0 AND statement_hash IS NOT NULL AND connection_id IS NOT NULL
+), suspects AS (
+  SELECT DISTINCT w.run, w.statement_hash AS waiting_hash, r.statement_hash AS suspect_hash, w.lock_wait_duration
+  FROM runs w JOIN runs r ON w.host = r.host AND w.connection_id <> r.connection_id AND w.start_time < r.end_time AND r.start_time < w.end_time
+  WHERE w.lock_wait_duration > 0
+)
+SELECT waiting_hash, suspect_hash, count(*) AS waits, {cut2_sql("sum(lock_wait_duration)", "1000")} AS lock_wait_ms FROM suspects GROUP BY ALL
+"""
+
+
+def statement_slowdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """The day from which each statement ran slower or faster than before."""
+    found = duration_changes(statements(spark, folder).where(operation_filter("TOTAL")))
+    medians = [F.col(f"p50_{side}").alias(f"p50_{side}_microsec") for side in ("before", "after")]
+    return found.select("statement_hash", "change_day", "score", "executions_before", "executions_after", *medians)
+
+
+STATEMENT_SLOWDOWNS_SQL = f"""
+WITH runs AS (
+  SELECT statement_hash, CAST(start_time AS DATE) AS day, duration_microsec AS took, count(*) AS n
+  FROM statements WHERE {TOTAL_OPERATIONS_SQL} AND statement_hash IS NOT NULL GROUP BY ALL
+), pairs AS (
+  SELECT a.statement_hash, a.day AS earlier, b.day AS later, sum(a.n * b.n * sign(b.took - a.took)) AS score
+  FROM runs a JOIN runs b ON a.statement_hash = b.statement_hash AND a.day < b.day GROUP BY ALL
+), scores AS (
+  SELECT d.statement_hash, d.day, sum(score) AS score FROM (SELECT DISTINCT statement_hash, day FROM runs) d
+  JOIN pairs p ON p.statement_hash = d.statement_hash AND p.earlier < d.day AND p.later >= d.day GROUP BY ALL
+), changes AS (
+  SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY statement_hash ORDER BY abs(score) DESC, day) = 1
+)
+SELECT c.statement_hash, c.day AS change_day, CAST(any_value(c.score) AS DECIMAL(38, 0)) AS score,
+       count(*) FILTER (start_time < c.day) AS executions_before, count(*) FILTER (start_time >= c.day) AS executions_after,
+       quantile_disc(duration_microsec, 0.5) FILTER (start_time < c.day) AS p50_before_microsec,
+       quantile_disc(duration_microsec, 0.5) FILTER (start_time >= c.day) AS p50_after_microsec
+FROM changes c JOIN statements s ON s.statement_hash = c.statement_hash AND {TOTAL_OPERATIONS_SQL} GROUP BY c.statement_hash, c.day
+"""

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from helpers import as_multiset, statements_df
 from stmtlens.functions.shapes import statement_shape
+from stmtlens.operators.lock_waits import lock_suspects
 from stmtlens.operators.percentiles import exact_percentiles
 from stmtlens.operators.running import peak_running
+from stmtlens.operators.slowdowns import duration_changes
 from stmtlens.sources.history import create_history, merge_export, read_history
 
 TEN = dt.datetime(2026, 2, 14, 10, 0, 0)
@@ -129,3 +131,25 @@ def test_jobs_go_on_until_a_long_pause(spark):
         (2, after(5), after(36), 2, 0, "y"),
         (2, after(66.001), after(66.001), 1, 0, None),
     ]
+
+
+def test_suspects_run_while_another_connection_waits(spark):
+    runs = [
+        # connection, start in minutes, minutes, minutes waited, hash
+        (1, 10, 5, 2, "w"), (1, 11, 1, 0, "same connection"), (2, 5, 5, 0, "ends as it starts"), (2, 15, 1, 0, "starts as it ends"),
+        (2, 12, 1, 0, "b"), (3, 14, 1, 0, "b"), (4, 0, 9000, 0, "long"), (5, 12, 0, 9, "never runs"), (None, 12, 1, 0, "no connection"), (6, 12, 1, 0, None),
+        (7, 100, 700, 1, "w"), (8, 400, 1, 0, "b"),
+    ]
+    rows = [dict(connection_id=c, start_time=after(at), duration_microsec=lasts * 60_000_000, lock_wait_duration=waited, statement_hash=h) for c, at, lasts, waited, h in runs]
+    rows += [rows[0], {**rows[4], "host": "elsewhere", "statement_hash": "other host"}]
+    assert {tuple(r) for r in lock_suspects(statements_df(spark, rows)).collect()} == {("w", "b", 3, 5), ("w", "long", 3, 5)}
+    assert lock_suspects(statements_df(spark, [])).count() == 0
+
+
+def test_the_day_from_which_a_statement_is_slower(spark):
+    day = 24 * 60
+    runs = {"slower": [(0, 5), (1, 5), (2, 9), (3, 9)], "faster": [(0, 9), (0, 8), (4, 1)], "same": [(0, 3), (1, 3), (5, 3)], "one day": [(0, 1), (0, 9)]}
+    rows = [dict(statement_hash=h, start_time=after(at * day), duration_microsec=took) for h, found in runs.items() for at, took in found]
+    found = {r["statement_hash"]: tuple(r)[1:] for r in duration_changes(statements_df(spark, rows)).select("statement_hash", "change_day", "score", "executions_before", "executions_after", "p50_before", "p50_after").collect()}
+    date = lambda days: after(days * day).date()
+    assert found == {"slower": (date(2), 4, 2, 2, 5, 9), "faster": (date(4), -2, 2, 1, 8, 1), "same": (date(1), 0, 1, 2, 3, 3)}

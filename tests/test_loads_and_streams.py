@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from helpers import as_multiset, statements_df
 from stmtlens.plans.loads import location_stats_load, network_io_load, statement_log_load
+from stmtlens.sources.loads import load_statement_log, with_skipping_columns
+from stmtlens.sources.retention import create_totals, hourly_totals, read_totals, thin_out
 from stmtlens.sources.tables import SchemaError, STATEMENTS_SCHEMA, conform
 from stmtlens.streaming import read_slice_totals, start_slice_totals_stream, start_statement_log_stream
 from stmtlens.streaming.slices import slice_partials
@@ -27,6 +29,38 @@ def test_statement_log_load_keeps_every_row_and_reruns_cleanly(spark, sf001):
     assert bad == 0
 
 
+def test_thinning_out_keeps_every_total(spark, scratch, monkeypatch):
+    keep_from = dt.datetime(2026, 2, 14)
+    old = [dict(start_time=keep_from - dt.timedelta(minutes=m), host=h, lock_wait_duration=None, cpu_time=-1) for m, h in ((1, "a"), (2, "a"), (2, None), (3000, "a"))]
+    new = [dict(start_time=keep_from), dict(start_time=None)]
+    late = [old[0], dict(start_time=keep_from - dt.timedelta(days=90)), new[0]]
+    source, log, totals = f"{scratch}/{uuid.uuid4()}", f"t_log_{uuid.uuid4().hex}", f"t_totals_{uuid.uuid4().hex}"
+    statements_df(spark, old + new).write.parquet(source)
+    load_statement_log(spark, source, log)
+    create_totals(spark, totals)
+
+    def state():
+        return as_multiset(read_totals(spark, totals).collect()), as_multiset(spark.table(log).select(*STATEMENTS_SCHEMA.fieldNames()).collect())
+
+    def expected(older, recent):
+        return as_multiset(hourly_totals(statements_df(spark, older)).collect()), as_multiset(statements_df(spark, recent).collect())
+
+    def fails(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken:  # the run ends after the totals are written
+        broken.setattr("stmtlens.sources.retention.save_table", fails)
+        with pytest.raises(OSError):
+            thin_out(spark, log, totals, keep_from)
+    assert state() == expected(old, old + new)
+    for _ in range(2):
+        thin_out(spark, log, totals, keep_from)
+        assert state() == expected(old, new)
+    with_skipping_columns(statements_df(spark, late)).select(*spark.table(log).columns).write.insertInto(log)
+    thin_out(spark, log, totals, keep_from)
+    assert state() == expected(old + late[:2], new + late[2:])
+
+
 def test_side_table_loads(spark, sf001):
     assert network_io_load(spark, sf001, table="t_net").count() == spark.read.parquet(f"{sf001}/network_io.parquet").count()
     assert location_stats_load(spark, sf001, table="t_loc").count() == spark.read.parquet(f"{sf001}/locations.parquet").count()

@@ -13,9 +13,9 @@ import duckdb
 import pytest
 
 from helpers import as_multiset
-from stmtlens.plans import groupings, insights, rankings, rowlevel, selections
+from stmtlens.plans import groupings, insights, loads, rankings, rowlevel, selections
 
-MODULES = (selections, groupings, rankings, rowlevel, insights)
+MODULES = (selections, groupings, rankings, rowlevel, insights, loads)
 
 
 def _catalogue():

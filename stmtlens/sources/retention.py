@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stmtlens.functions.guards import clean_cpu, clean_memory, clean_records
 from stmtlens.sources.loads import save_table
-from stmtlens.sources.tables import STATEMENTS_SCHEMA
 
 HOUR_KEYS = ("hour_start", "host", "statement_hash", "operation")
 SUMS = ("duration_microsec", "cpu_time", "records", "lock_wait_duration", "memory_size")
@@ -45,13 +45,28 @@ def _location(spark: SparkSession, table: str) -> str:
     return described.where("col_name = 'Location'").first()["data_type"]
 
 
+def _replace(rows: DataFrame, log: str) -> None:
+    """Point the table ``log`` at a new version with these rows.
+
+    The rows are written in full first, so that a failed write leaves the table as it was.
+    """
+    spark = rows.sparkSession
+    location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{log}/v-{uuid.uuid4().hex}"
+    rows.write.partitionBy("start_date").parquet(location)
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in spark.table(log).schema)
+    spark.sql(f"DROP TABLE {log}")
+    spark.sql(f"CREATE TABLE {log} ({columns}) USING parquet PARTITIONED BY (start_date) LOCATION '{location}'")
+    spark.sql(f"MSCK REPAIR TABLE {log}")
+
+
 def thin_out(spark: SparkSession, log: str, totals: str, keep_from: dt.datetime) -> None:
     """Replace the rows of the table ``log`` that start before ``keep_from`` by hourly totals in ``totals``.
 
     Later rows, and those without a start time, stay as they are. Rows that arrive late, for
     hours already thinned out, are added to the log as usual and join the totals in the next
     run. One run at a time should work on a log, and nothing should be added to it meanwhile.
-    The files of the log's last version are left in place.
+    The log is a table as :func:`~stmtlens.sources.loads.load_statement_log` makes it; the files of
+    its last version are left in place.
     """
     version = _location(spark, log)
     rows = spark.read.schema(spark.table(log).schema).parquet(version)
@@ -61,7 +76,7 @@ def thin_out(spark: SparkSession, log: str, totals: str, keep_from: dt.datetime)
         return
     made = hourly_totals(older).withColumns({"run": F.lit(time.time_ns()), "log_version": F.lit(version.rsplit("/", 1)[-1])})
     made.select(*spark.table(totals).columns).write.insertInto(totals)
-    save_table(rows.where(~F.coalesce(old, F.lit(False))).sortWithinPartitions("start_date", "start_micros"), log, ["start_date"])
+    _replace(rows.where(~F.coalesce(old, F.lit(False))).sortWithinPartitions("start_date", "start_micros"), log)
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_thinning_out_keeps_every_total(spark, scratch, monkeypatch):
         raise OSError("made up for the test")
 
     with monkeypatch.context() as broken:  # the run ends after the totals are written
-        broken.setattr("stmtlens.sources.retention.save_table", fails)
+        broken.setattr("stmtlens.sources.retention._replace", fails)
         with pytest.raises(OSError):
             thin_out(spark, log, totals, keep_from)
     assert state() == expected(old, old + new)

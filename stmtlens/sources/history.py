@@ -29,6 +29,11 @@ def _keyed(statements: DataFrame) -> DataFrame:
     return with_skipping_columns(typed.withColumn("row_key", row_key(typed.columns)))
 
 
+def _days(export: DataFrame) -> DataFrame:
+    """The first and last day of an export, for which repeated rows need not be found."""
+    return _keyed(export).agg(F.min("start_date").alias("first"), F.max("start_date").alias("last"))
+
+
 def merge_export(export: DataFrame, table: str) -> None:
     """Add the executions of an export of the log to the history ``table`` that it doesn't hold yet.
 
@@ -39,7 +44,7 @@ def merge_export(export: DataFrame, table: str) -> None:
     """
     spark = export.sparkSession
     new = _keyed(export).dropDuplicates(["row_key"])
-    days = new.agg(F.min("start_date").alias("first"), F.max("start_date").alias("last")).first()
+    days = _days(export).first()
     within = F.col("start_date").between(F.lit(days["first"]), F.lit(days["last"])) | F.col("start_date").isNull()
     known = spark.table(table).where(within).select("row_key")
     columns = spark.table(table).columns

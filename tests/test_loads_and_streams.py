@@ -174,3 +174,11 @@ def test_conform_widens_integers_and_timestamps(spark):
     typed = conform(df, STATEMENTS_SCHEMA)
     assert typed.schema == STATEMENTS_SCHEMA
     assert typed.first()["connection_id"] == 30003
+
+
+def test_days_of_an_export_are_found_without_moving_its_rows(spark, sf0001):
+    from stmtlens.sources.history import _days
+
+    days = _days(spark.read.parquet(f"{sf0001}/statements.parquet"))
+    assert "hashpartitioning" not in days._jdf.queryExecution().toString()
+    assert days.first()["first"] <= days.first()["last"]

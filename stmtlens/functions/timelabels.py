@@ -74,7 +74,16 @@ def time_label(ts: Column, pattern: str | Column, text: Column | None = None) ->
         for part in _tokenize(pattern):
             pieces.append(_token_value(text, ts, part) if part in TIME_TOKENS else F.lit(part))
         return F.concat(*pieces) if pieces else F.lit("")
-    label = F.regexp_replace(pattern, "YYYY|HH24|MM|DD|MI|SS|DY", "\x01$0")
+    return filled_label(ts, marked_pattern(pattern), text)
+
+
+def marked_pattern(pattern: Column) -> Column:
+    """The pattern with a mark before each of its tokens, found from left to right."""
+    return F.regexp_replace(pattern, "YYYY|HH24|MM|DD|MI|SS|DY", "\x01$0")
+
+
+def filled_label(ts: Column, label: Column, text: Column) -> Column:
+    """Format ``ts`` by a pattern of :func:`marked_pattern`."""
     for token in ("YYYY", "HH24", "MM", "DD", "MI", "SS", "DY"):
         label = F.replace(label, F.lit(f"\x01{token}"), _token_value(text, ts, token))
     return label

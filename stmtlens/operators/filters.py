@@ -13,7 +13,7 @@ from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stmtlens.functions.settings import SettingColumns
+from stmtlens.functions.settings import LimitColumn, SettingColumns, whole_limit
 from stmtlens.functions.text import PatternColumns, like, sql_prefix
 from stmtlens.functions.timelabels import micros
 from stmtlens.spec import TOTAL_OPERATIONS, ReportSpec, last_days_window
@@ -79,9 +79,10 @@ def _bounded(column: str, limit: Column | float | None, unit: int, least: bool)
     The limit is turned into a whole number exactly, from its decimal text, so that
     rows on the boundary count and a literal limit reaches the scan.
     """
+    if isinstance(limit, LimitColumn):
+        return limit.whole.isNull() | (F.col(column) >= limit.whole if least else F.col(column) <= limit.whole)
     if isinstance(limit, Column):
-        exact = limit.cast("decimal(28,12)") * F.lit(unit)
-        whole = (F.ceil(exact) if least else F.floor(exact)).cast("bigint")
+        whole = whole_limit(limit, unit, least)
         return (limit == -1) | (F.col(column) >= whole if least else F.col(column) <= whole)
     if limit is None or limit == -1:
         return F.lit(True)
@@ -163,11 +164,10 @@ def sql_text_matches(pattern: Column | str, prefix: Column | None = None) -> Col
     return like(F.upper(text), upper)
 
 
-def attribute_filter(s: SettingColumns, prefix: Column | None = None) -> Column:
+def attribute_filter(s: SettingColumns, searched: Column | None = None) -> Column:
     """The conjunction of every attribute filter of the report.
 
-    ``prefix`` is the SQL text's 5,000-character prefix on rows that no longer
-    carry the full text.
+    ``searched`` tells whether the SQL text matches, on rows that no longer carry it.
     """
     return (
         host_matches(s.host)
@@ -182,7 +182,7 @@ def attribute_filter(s: SettingColumns, prefix: Column | None = None) -> Column:
         & error_text_matches(s.error_text)
         & error_code_is(s.error_code)
         & errors_only(s.only_errors)
-        & sql_text_matches(s.sql_pattern, prefix)
+        & (sql_text_matches(s.sql_pattern) if searched is None else searched)
     )
 
 

@@ -89,3 +89,23 @@ def test_report_rows_of_each_saved_setting_set(spark, sf0001):
     shown = statement_report(shipped.statements(spark, sf0001), shipped.network_io(spark, sf0001), None, shipped.shipped_spec())
     assert found["default"] == shown.count() > 0
     assert found["spec_32"] is None  # invalid settings have no report
+
+
+def test_runs_with_the_same_settings_and_window_share_a_report(spark):
+    # made-up runs: the second differs from the first in its clock and offset only, the third in
+    # its window, and the last two in a UTC shift
+    rows = [(1, "02:00", "SERVER", 0, "a%", "14"), (2, "03:00", "SERVER", 3600, "a%", "14"), (3, "02:00", "SERVER", 0, "a%", "15"),
+            (4, "02:00", "UTC", 0, "a%", "14"), (5, "02:00", "UTC", 3600, "a%", "14")]
+    runs = spark.createDataFrame(rows, "run_id long, run_at string, timezone string, utc_offset_seconds int, host string, begin_ts string")
+    of, reports = batch.distinct_reports(runs)
+    assert {(r["run_id"], r["report_id"]) for r in of.collect()} == {(1, 1), (2, 1), (3, 3), (4, 4), (5, 5)}
+    assert sorted(r["report_id"] for r in reports.collect()) == [1, 3, 4, 5]
+
+
+def test_sums_for_many_reports_are_exact(spark):
+    from stmtlens.operators.aggregate import ID_SUMS_SQL
+
+    # made-up durations at the ends of the range: their sum fits no bigint
+    values = [2**63 - 1, 2**63 - 1, -(2**63), -1, 2**32, None, 7, 2**63 - 1]
+    df = spark.createDataFrame([(v,) for v in values], "duration_microsec long")
+    assert int(df.selectExpr(ID_SUMS_SQL["sum_duration"]).first()[0]) == sum(v for v in values if v is not None)

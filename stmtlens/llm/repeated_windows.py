@@ -20,11 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stmtlens.llm.components import store
 from stmtlens.llm.words import Words, find_words, mix, slices
 
 _TOP = np.uint64(2**64 - 1)
+#: More than any place in a text.
+_ONE = 1 << 32
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -102,9 +105,14 @@ def _places(docs: DataFrame, size: int, columns: list[str], rows: Callable[[Wind
     return docs.mapInArrow(run, f"doc_id {doc_id}, key long, other_text long, place int, " + ", ".join(f"{c} long" for c in columns))
 
 
-def _key() -> Column:
-    """What names a text: the hash of its id, or other_text where the id alone doesn't tell."""
-    return F.when(F.col("other_text") == 0, F.xxhash64("doc_id")).otherwise(F.col("other_text"))
+def _key(docs: DataFrame) -> Column:
+    """What names a text: its id, or other_text where the id alone doesn't tell.
+
+    An id that isn't a whole number is hashed. Those that are mostly have few digits, which take less room.
+    """
+    whole = isinstance(docs.schema["doc_id"].dataType, IntegralType)
+    name = F.col("doc_id").cast("long") if whole else F.xxhash64("doc_id")
+    return F.when(F.col("other_text") == 0, name).otherwise(F.col("other_text"))
 
 
 def _named(docs: DataFrame) -> DataFrame:
@@ -118,7 +126,7 @@ def _named(docs: DataFrame) -> DataFrame:
     several = store(ids.where("low < high").select("doc_id", F.lit(True).alias("several")))
     marked = docs.join(several, "doc_id", "left")
     marked = marked.select("doc_id", "text", F.when(F.col("doc_id").isNull() | F.col("several"), hashed).otherwise(0).alias("other_text"))
-    return marked.withColumn("key", _key())
+    return marked.withColumn("key", _key(marked))
 
 
 def _by_text(places: DataFrame, name: str) -> DataFrame:
@@ -148,10 +156,14 @@ def without_repeats(docs: DataFrame, size: int = 20, id_column: str = "doc_id",
         return at, [window_hashes(windows.hashes, size)[at], other[at]]
 
     found = _places(narrow.where(F.length("text") >= 2 * size - 1), size, ["hash"], short)
-    single = found.groupBy("hash").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("place").alias("place")).where("n = 1")
+    # One number both counts and names the place: there are many rows, and each column takes room.
+    total = F.try_sum(F.col("place") + F.lit(_ONE)).alias("total")  # null if there are too many to count
+    single = found.groupBy("hash").agg(F.min("key").alias("key"), total).where(F.col("total") < 2 * _ONE)
+    single = single.select("key", (F.col("total") - _ONE).cast("int").alias("place"))
     marked = narrow.join(_by_text(single, "unique"), "key", "left")
     repeated = _places(marked, size, ["hash", "other"], full)
-    first = repeated.groupBy("hash", "other").agg(F.min(F.struct("doc_id", "other_text", "place")).alias("at")).select("at.*").withColumn("key", _key())
+    first = repeated.groupBy("hash", "other").agg(F.min(F.struct("doc_id", "other_text", "place")).alias("at")).select("at.*")
+    first = first.withColumn("key", _key(first))
     marked = marked.join(_by_text(first, "first"), "key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
